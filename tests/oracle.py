@@ -1,0 +1,58 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLES = ("user_behavior", "user_basic", "user_edu", "user_interest", "user_skill",
+          "article_info", "raw_lines", "ingest_messages")
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def rows_of(df) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def sql_rows(tables_dir: str, sql: str) -> list[tuple]:
+    con = duck(tables_dir)
+    try:
+        return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+    finally:
+        con.close()
+
+
+def assert_matches_sql(df, tables_dir: str, sql: str) -> None:
+    got = rows_of(df)
+    want = sql_rows(tables_dir, sql)
+    assert len(got) == len(want), f"{len(got)} rows, reference SQL gives {len(want)}"
+    for g, w in zip(got, want):
+        assert g == w, f"row differs:\n spark {g}\n   sql {w}"
