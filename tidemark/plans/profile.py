@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidemark.catalog import Tables
 from tidemark.functions import nonempty, user_key
 from tidemark.operators.latest import latest_struct
+from tidemark.plans.sql_common import sql_user_key as _sql_key
 
 MAX_DEGREE = 15
 
@@ -180,13 +181,6 @@ def write_profile(profile: DataFrame, path: str, mode: str = "overwrite") -> dic
 
 # ---- reference SQL (DuckDB) stating what the queries return ------------
 
-# The user key in SQL: the uid without its first character when that is an
-# optional sign and ASCII digits that fit 32 bits.
-def _sql_key(c: str) -> str:
-    return (f"CASE WHEN regexp_full_match(substr({c}, 2), '[+-]?[0-9]+') "
-            f"THEN TRY_CAST(substr({c}, 2) AS INTEGER) END")
-
-
 USER_KEYS_SQL = f"""
 SELECT seq, uid, {_sql_key('uid')} AS user_key
 FROM user_basic WHERE uid IS NOT NULL AND uid <> ''
