@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemark.catalog import Tables, work_dir
-from tidemark.functions import lenient_int64, split_keep_empty, strict_int32, strict_time
+from tidemark.functions import split_keep_empty
+from tidemark.functions.records import expected_fields, reject_reason, typed_value
 from tidemark.schemas import BY_TABLE, ENTITIES, INT32, INT64, TIME, Entity
 from tidemark.sources.keyed_table import KeyedTable, hash_bucket, seq_bucket
 from tidemark.sources.raw_files import SEPARATOR, entity_of_tag, numbered_lines, tag_of_path
@@ -23,46 +24,6 @@ from tidemark.sources.raw_files import RANGE_BYTES
 ROWS_PER_BUCKET = 1 << 20
 
 
-def typed_value(kind: str, text: Column) -> Column:
-    """A field's typed value; NULL when malformed."""
-    if kind == INT32:
-        return strict_int32(text)
-    if kind == INT64:
-        return lenient_int64(text)
-    if kind == TIME:
-        return strict_time(text)
-    return text
-
-
-def reject_reason(tag: Column, items: Column, offset: int = 0) -> Column:
-    """The first failing check of a record whose fields start at position
-    ``offset`` of ``items``: field_count, bad_integer or bad_time (NULL when
-    the record is valid). The tag must be known. ``items`` must hold exactly
-    the fields (after ``offset``) plus ``extra`` trailing items, as the
-    caller checks the count separately."""
-    bad_int, bad_time = None, None
-    for e in ENTITIES:
-        for i, (_, kind) in enumerate(e.fields):
-            v = F.get(items, offset + i)
-            if kind == INT32:
-                cond = (tag == e.tag) & strict_int32(v).isNull()
-                bad_int = cond if bad_int is None else bad_int | cond
-            elif kind == TIME:
-                cond = (tag == e.tag) & strict_time(v).isNull()
-                bad_time = cond if bad_time is None else bad_time | cond
-    return (F.when(bad_int, F.lit("bad_integer"))
-             .when(bad_time, F.lit("bad_time"))
-             .otherwise(F.lit(None).cast("string")))
-
-
-def expected_fields(tag: Column) -> Column:
-    expr = None
-    for e in ENTITIES:
-        expr = (F.when(tag == e.tag, F.lit(e.n_fields)) if expr is None
-                else expr.when(tag == e.tag, F.lit(e.n_fields)))
-    return expr.cast("int")
-
-
 def classify_lines(raw: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every landing line with ``seq``, ``tag``, ``entity``, ``fields`` and
     ``reason`` (NULL for a line that loads)."""
