@@ -90,6 +90,15 @@ class KeyedTable:
         return (incoming.groupBy(*self.keys).agg(best.alias("_w"))
                         .select(*[F.col(f"_w._v_{c}").alias(c) for c in cols]))
 
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Rows whose key is not in ``keys``; NULL key parts match NULL."""
+        k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in self.keys])
+        cond = None
+        for c in self.keys:
+            e = rows[c].eqNullSafe(k[f"_k_{c}"])
+            cond = e if cond is None else cond & e
+        return rows.join(k, cond, "left_anti")
+
     def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> dict:
         """Upsert ``upserts`` (rows of the table schema) and delete the keys in
         ``deletes`` (a DataFrame holding the key columns). Returns counts."""
@@ -114,10 +123,10 @@ class KeyedTable:
         old = self._read_stored().where(F.col(BUCKET).isin(touched))
         kept = old
         if deletes is not None:
-            kept = kept.join(dl.select(*self.keys), self.keys, "left_anti")
+            kept = self._without(kept, dl)
         if upserts is not None:
             if self.rank is None:
-                kept = kept.join(up.select(*self.keys), self.keys, "left_anti")
+                kept = self._without(kept, up)
                 new = kept.select(*cols, BUCKET).unionByName(up.select(*cols, BUCKET))
             else:
                 both = kept.select(*cols).unionByName(up.select(*cols))
