@@ -6,7 +6,7 @@ record numbers, a hash for text keys), so an update never moves a row. A merge:
 
 1. computes the new content of each touched bucket (old rows not replaced or
    deleted, plus the incoming winners),
-2. writes it to a staging folder inside the table folder (Spark skips folders
+2. writes it, one file per bucket, to a staging folder inside the table folder (Spark skips folders
    starting with ``_`` when reading the table), which cuts lineage and keeps
    the new version safe until the commit,
 3. overwrites exactly the touched buckets (dynamic partition overwrite) and
@@ -23,7 +23,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
 BUCKET = "_bucket"
 
@@ -112,6 +112,13 @@ class KeyedTable:
             parts.append(dl.select(BUCKET))
         if not parts:
             return {"buckets": 0}
+        if upserts is not None and not self.exists():
+            # First write: there is no previous version to protect, so the
+            # rows go straight to the table (Spark's commit protocol makes
+            # the write all-or-nothing).
+            (up.select(*cols, BUCKET).repartition(BUCKET)
+               .write.mode("errorifexists").partitionBy(BUCKET).parquet(self.path))
+            return {"buckets": None, "emptied": 0}
         touched_df = parts[0]
         for p in parts[1:]:
             touched_df = touched_df.unionByName(p)
@@ -134,12 +141,16 @@ class KeyedTable:
         else:
             new = kept
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        new.select(*cols, BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.schema(self._stored_schema()).parquet(staging) \
-            if self._fs_exists(staging + "/_SUCCESS") else None
-        present = set()
-        if staged is not None:
-            present = {r[0] for r in staged.select(BUCKET).distinct().collect()}
+        # One task per bucket, so every bucket is rewritten as one file
+        # instead of one file per task and bucket. The buckets that still
+        # hold rows are observed during the same write.
+        obs = Observation(f"staged-{uuid.uuid4().hex[:8]}")
+        (new.select(*cols, BUCKET).observe(obs, F.collect_set(BUCKET).alias("present"))
+            .repartition(BUCKET)
+            .write.mode("errorifexists").partitionBy(BUCKET).parquet(staging))
+        present = set(obs.get["present"] or [])
+        if present:
+            staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
             (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                    .partitionBy(BUCKET).parquet(self.path))
         emptied = [b for b in touched if b not in present and self._fs_exists(

@@ -36,7 +36,11 @@ def start_user_activity(behavior: DataFrame, root: str, checkpoint: str,
     counts = user_activity(behavior)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        activity_table(batch.sparkSession, root).merge(upserts=batch)
+        batch.persist()
+        try:
+            activity_table(batch.sparkSession, root).merge(upserts=batch)
+        finally:
+            batch.unpersist()
 
     w = (counts.writeStream.outputMode("update").foreachBatch(apply)
                .option("checkpointLocation", checkpoint))
@@ -68,7 +72,11 @@ def start_user_profile(behavior: DataFrame, basic: DataFrame, edu: DataFrame,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(dims, "uid", "inner").select(*[f.name for f in USER_PROFILE.fields])
-        profile_table(batch.sparkSession, root).merge(upserts=rows)
+        rows.persist()
+        try:
+            profile_table(batch.sparkSession, root).merge(upserts=rows)
+        finally:
+            rows.unpersist()
 
     w = (counts.writeStream.outputMode("update").foreachBatch(apply)
                .option("checkpointLocation", checkpoint))
