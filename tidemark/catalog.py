@@ -51,3 +51,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
             "spark.checkpoint.dir is not set; set it to a folder that every "
             "executor can reach before running jobs that write tables")
     return f"{root.rstrip('/')}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared checkpoint directory
+    and read it back: later stages reuse the written rows instead of
+    re-deriving them, and the lineage is cut, so a lost executor costs at
+    most the stage that was running."""
+    path = work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
