@@ -22,10 +22,12 @@ from tidemark.plans.sql_common import sql_user_key as _sql_key
 MAX_DEGREE = 15
 
 
-def user_keys(basic: DataFrame) -> DataFrame:
-    """Every account record with an id, with its numeric user key."""
-    return (basic.where(nonempty("uid"))
-                 .select("seq", "uid", user_key("uid").alias("user_key")))
+def user_keys(basic: DataFrame, ordered: bool = False) -> DataFrame:
+    """Every account record with an id, with its numeric user key; sorted by
+    key only when ``ordered`` (a range shuffle, so only on request)."""
+    out = (basic.where(nonempty("uid"))
+                .select("seq", "uid", user_key("uid").alias("user_key")))
+    return out.orderBy("user_key", "seq") if ordered else out
 
 
 def clean_degree(edu: DataFrame, max_degree: int = MAX_DEGREE) -> DataFrame:

@@ -38,6 +38,14 @@ def expired(behavior: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     return behavior.where(F.col("behavior_time") < F.lit(expiry_cutoff(as_of, days)))
 
 
+def split_expired(behavior: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                  days: int = DEFAULT_DAYS) -> tuple[DataFrame, DataFrame]:
+    """(expired, retained): the two parts of the table at ``as_of``."""
+    keep = F.col("behavior_time").isNull() | (
+        F.col("behavior_time") >= F.lit(expiry_cutoff(as_of, days)))
+    return expired(behavior, as_of, days), behavior.where(keep)
+
+
 def archive_lines(rows: DataFrame) -> DataFrame:
     """One archive line per row: uid, behavior, aid and time joined by
     spaces, NULL written as ``null``, the time with six fraction digits."""
