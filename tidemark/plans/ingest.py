@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.catalog import Tables, work_dir
 from tidemark.functions import split_keep_empty
 from tidemark.functions.records import expected_fields, reject_reason, typed_value
 from tidemark.schemas import BY_TABLE, ENTITIES, INT32, INT64, TIME, Entity
-from tidemark.sources.keyed_table import KeyedTable, hash_bucket, seq_bucket
-from tidemark.sources.raw_files import SEPARATOR, entity_of_tag, numbered_lines, tag_of_path
-from tidemark.sources.raw_files import RANGE_BYTES
+from tidemark.sources.keyed_table import KeyedTable, seq_bucket
+from tidemark.sources.raw_files import (
+    RANGE_BYTES, SEPARATOR, entity_of_tag, numbered_lines, tag_of_path,
+)
 
 ROWS_PER_BUCKET = 1 << 20
 
@@ -58,7 +59,14 @@ def ingest_entity(raw: DataFrame, table: str, range_bytes: int = RANGE_BYTES) ->
     return typed_records(classify_lines(raw, range_bytes), BY_TABLE[table])
 
 
-QUARANTINE_BUCKETS = 64
+QUARANTINE_FILE_HASHES = 64
+
+
+def _line_bucket():
+    # A file hash and a 64 MiB range of byte offsets: one huge file with
+    # many bad lines spreads over many buckets instead of one.
+    return (F.pmod(F.xxhash64("file_path"), F.lit(QUARANTINE_FILE_HASHES)).cast("bigint")
+            * F.lit(1 << 40) + F.floor(F.col("byte_offset") / F.lit(RANGE_BYTES)).cast("bigint"))
 
 
 def detail_table(spark: SparkSession, root: str, entity: Entity) -> KeyedTable:
@@ -74,8 +82,8 @@ def line_quarantine(spark: SparkSession, root: str) -> KeyedTable:
                            T.StructField("entity", T.StringType()),
                            T.StructField("reason", T.StringType()),
                            T.StructField("line", T.StringType())])
-    return KeyedTable(spark, f"{root.rstrip('/')}/_line_quarantine", schema,
-                      ["file_path", "byte_offset"], hash_bucket(["file_path"], QUARANTINE_BUCKETS))
+    return KeyedTable(spark, f"{root.rstrip('/')}/line_quarantine", schema,
+                      ["file_path", "byte_offset"], _line_bucket)
 
 
 def load_report(classified: DataFrame) -> DataFrame:
