@@ -172,13 +172,27 @@ def stage_counts(basic: DataFrame, edu: DataFrame, interest: DataFrame,
     return out
 
 
-def write_profile(profile: DataFrame, path: str, mode: str = "overwrite") -> dict[str, int]:
-    """Write the profile table and return its row count, measured while
-    writing (no second pass over the data)."""
+def profile_job(basic: DataFrame, edu: DataFrame, interest: DataFrame, behavior: DataFrame,
+                out_dir: str, max_degree: int = MAX_DEGREE) -> DataFrame:
+    """Write the profile table to ``out_dir/user_profile`` and the stage row
+    counts to ``out_dir/stage_counts``; return the stage counts.
+
+    The profile's own row count is observed while it is written (no second
+    pass over the written rows) and checked against the stage report.
+    """
     from pyspark.sql import Observation
-    obs = Observation("profile")
-    profile.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return {"user_profile": int(obs.get["rows"])}
+    spark = behavior.sparkSession
+    obs = Observation("user_profile")
+    profile = user_profile(basic, edu, interest, behavior, max_degree)
+    (profile.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("errorifexists").parquet(f"{out_dir}/user_profile"))
+    counts_path = f"{out_dir}/stage_counts"
+    stage_counts(basic, edu, interest, behavior).write.mode("errorifexists").parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
+    reported = counts.where(F.col("stage") == "user_profile").first()
+    if reported is None or reported.n_rows != obs.get["rows"]:
+        raise RuntimeError("profile rows written differ from the stage report")
+    return counts
 
 
 # ---- reference SQL (DuckDB) stating what the queries return ------------

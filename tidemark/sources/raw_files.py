@@ -88,3 +88,35 @@ def change_batches(raw: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     others = lines.where(~is_behavior).withColumn("batch_key", F.col("seq"))
     cols = ["file_path", "byte_offset", "seq", "batch_key"]
     return keyed.select(*cols).unionByName(others.select(*cols))
+
+
+def read_landing_files(spark, paths: str | list[str], range_bytes: int = RANGE_BYTES):
+    """Read landing files from storage as ``file_path, byte_offset, line``.
+
+    Lines are split on ``\\n`` only, so a carriage return before it stays in
+    the line. Spark reads each file in splits; a line belongs to the split it
+    starts in, and rows of one split arrive in file order. A line's byte
+    offset is the byte length (UTF-8, plus the newline) of all earlier lines
+    of its file: a running sum within each (file, split), plus the totals of
+    the file's earlier splits from a one-row-per-split summary. No task ever
+    holds more than one split.
+    """
+    from pyspark.sql import Window
+
+    raw = (spark.read.option("lineSep", "\n").text(paths)
+                .select(F.col("_metadata.file_path").alias("file_path"),
+                        F.col("_metadata.file_block_start").alias("_split"),
+                        F.monotonically_increasing_id().alias("_pos"),
+                        F.col("value").alias("line"))
+                .withColumn("_bytes", F.octet_length("line") + 1))
+    in_split = (Window.partitionBy("file_path", "_split").orderBy("_pos")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    local = raw.withColumn("_before", F.coalesce(F.sum("_bytes").over(in_split), F.lit(0)))
+    earlier = (Window.partitionBy("file_path").orderBy("_split")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    splits = (raw.groupBy("file_path", "_split").agg(F.sum("_bytes").alias("_n"))
+                 .withColumn("_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+                 .drop("_n"))
+    return (local.join(splits, ["file_path", "_split"])
+                 .select("file_path", (F.col("_base") + F.col("_before")).cast("bigint")
+                         .alias("byte_offset"), "line"))
