@@ -32,17 +32,23 @@ def expiry_cutoff(as_of: dt.datetime, days: int = DEFAULT_DAYS) -> dt.datetime:
     return c
 
 
+def _cutoff_literal(as_of: dt.datetime, days: int) -> F.Column:
+    # Built from text so that no time zone (of the session or of this
+    # process) can shift the zone-less cutoff.
+    return F.lit(expiry_cutoff(as_of, days).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def expired(behavior: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
             days: int = DEFAULT_DAYS) -> DataFrame:
     """Behavior rows older than ``days`` at ``as_of``; NULL times never expire."""
-    return behavior.where(F.col("behavior_time") < F.lit(expiry_cutoff(as_of, days)))
+    return behavior.where(F.col("behavior_time") < _cutoff_literal(as_of, days))
 
 
 def split_expired(behavior: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                   days: int = DEFAULT_DAYS) -> tuple[DataFrame, DataFrame]:
     """(expired, retained): the two parts of the table at ``as_of``."""
     keep = F.col("behavior_time").isNull() | (
-        F.col("behavior_time") >= F.lit(expiry_cutoff(as_of, days)))
+        F.col("behavior_time") >= _cutoff_literal(as_of, days))
     return expired(behavior, as_of, days), behavior.where(keep)
 
 
