@@ -60,7 +60,6 @@ def test_profile_edge_cases(spark):
 
 
 def test_user_key_shapes(spark):
-    from pyspark.sql import functions as F
     from tidemark.functions import user_key
     ids = ["U000000042", "X000000042", "U42", "guest", "U 42", "U99999999999", "U+7",
            "U-7", "U", "", None, "U42\r", "u0", "U2147483647", "U2147483648"]
@@ -69,4 +68,3 @@ def test_user_key_shapes(spark):
     assert got == {"U000000042": 42, "X000000042": 42, "U42": 42, "guest": None, "U 42": None,
                    "U99999999999": None, "U+7": 7, "U-7": -7, "U": None, "": None, None: None,
                    "U42\r": None, "u0": 0, "U2147483647": 2147483647, "U2147483648": None}
-    assert F is not None
