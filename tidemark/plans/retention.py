@@ -115,7 +115,9 @@ def run_retention(spark: SparkSession, table: KeyedTable, archive_root: str,
     pending = expired(table.read(), as_of, days)
     folder = write_archive(spark, pending, archive_root, as_of)
     n_archived = verify_archive(spark, folder, pending)
-    result = table.merge(deletes=pending.select("seq"))
+    # Delete exactly the archived keys (a superset of what is still pending
+    # on a rerun; deleting an absent key changes nothing).
+    result = table.merge(deletes=spark.read.parquet(folder + "_keys"))
     return {"archive": folder, "archived": n_archived, **result}
 
 
