@@ -25,3 +25,31 @@ def test_merge_rewrites_touched_buckets_and_empties_drained_ones(spark, scratch)
     assert os.path.getmtime(os.path.join(path, "_bucket=3")) == stamp[3]
     assert not any(n.startswith("_staging") and os.listdir(os.path.join(path, n))
                    for n in os.listdir(path))
+
+
+def test_interrupted_commit_is_finished_by_next_merge(spark, scratch):
+    from pyspark.sql import types as T
+    st = T.StructType([T.StructField("seq", T.LongType()), T.StructField("v", T.StringType())])
+    path = os.path.join(scratch, "keyed-recover")
+    table = KeyedTable(spark, path, st, ["seq"], seq_bucket(10))
+    table.merge(upserts=spark.range(0, 30).select(F.col("id").alias("seq"),
+                                                  F.lit("a").alias("v")))
+    original_apply = KeyedTable._apply
+
+    def crash(self, staging, has_rows, emptied):
+        raise RuntimeError("crash before the staged buckets were swapped in")
+
+    KeyedTable._apply = crash
+    try:
+        try:
+            table.merge(upserts=spark.createDataFrame([(5, "b")], "seq bigint, v string"),
+                        deletes=spark.range(20, 30).select(F.col("id").alias("seq")))
+        except RuntimeError:
+            pass
+    finally:
+        KeyedTable._apply = original_apply
+    assert {r.seq: r.v for r in table.read().collect()}[5] == "a"
+    assert table.recover() == 1
+    got = {r.seq: r.v for r in table.read().collect()}
+    assert got[5] == "b" and set(got) == set(range(20))
+    assert table.recover() == 0

@@ -13,9 +13,11 @@ record numbers, a hash for text keys), so an update never moves a row. A merge:
    empties buckets left with no rows (static partition overwrite),
 4. removes the staging folder it made.
 
-A failed commit leaves the previous buckets or the staged ones; rerunning the
-same merge gives the same table, since merges are idempotent. One writer per
-table is assumed.
+A merge interrupted after staging (for example while Spark swaps the bucket
+folders) is finished by the next merge on the table, which re-applies any
+complete staging folder not yet marked as applied. Merges are idempotent, so
+rerunning the same merge gives the same table. One writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -112,6 +114,7 @@ class KeyedTable:
             parts.append(dl.select(BUCKET))
         if not parts:
             return {"buckets": 0}
+        self.recover()
         if upserts is not None and not self.exists():
             # First write: there is no previous version to protect, so the
             # rows go straight to the table (Spark's commit protocol makes
@@ -149,16 +152,64 @@ class KeyedTable:
             .repartition(BUCKET)
             .write.mode("errorifexists").partitionBy(BUCKET).parquet(staging))
         present = set(obs.get["present"] or [])
-        if present:
+        emptied = [b for b in touched if b not in present]
+        self._write_text(f"{staging}/_EMPTIED", ",".join(str(b) for b in emptied))
+        n_emptied = self._apply(staging, bool(present), emptied)
+        self._remove_own(staging)
+        return {"buckets": len(touched), "emptied": n_emptied}
+
+    def _apply(self, staging: str, has_rows: bool, emptied: list[int]) -> int:
+        """Swap the staged buckets into the table and mark the staging applied."""
+        if has_rows:
             staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
             (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                    .partitionBy(BUCKET).parquet(self.path))
-        emptied = [b for b in touched if b not in present and self._fs_exists(
-            f"{self.path}/{BUCKET}={b}")]
-        if emptied:
-            self._empty_buckets(emptied)
-        self._remove_own(staging)
-        return {"buckets": len(touched), "emptied": len(emptied)}
+        gone = [b for b in emptied if self._fs_exists(f"{self.path}/{BUCKET}={b}")]
+        if gone:
+            self._empty_buckets(gone)
+        self._write_text(f"{staging}/_APPLIED", "")
+        return len(gone)
+
+    def recover(self) -> int:
+        """Finish merges that were staged completely but not marked applied.
+        Returns how many were re-applied."""
+        fs, jvm = self._fs(), self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_staging")
+        if not fs.exists(root):
+            return 0
+        n = 0
+        for st in fs.listStatus(root):
+            d = st.getPath().toString()
+            if (fs.exists(jvm.org.apache.hadoop.fs.Path(d + "/_EMPTIED"))
+                    and not fs.exists(jvm.org.apache.hadoop.fs.Path(d + "/_APPLIED"))):
+                text = self._read_text(d + "/_EMPTIED")
+                emptied = [int(x) for x in text.split(",") if x]
+                has_rows = any(s.getPath().getName().startswith(BUCKET + "=")
+                               for s in fs.listStatus(st.getPath()))
+                self._apply(d, has_rows, emptied)
+                n += 1
+        return n
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        return jvm.org.apache.hadoop.fs.Path(self.path).getFileSystem(
+            self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _write_text(self, path: str, text: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        out = self._fs().create(jvm.org.apache.hadoop.fs.Path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, path: str) -> str:
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs().open(jvm.org.apache.hadoop.fs.Path(path))
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     def _empty_buckets(self, buckets: list[int]) -> None:
         """Static partition overwrite with no rows empties a bucket."""
