@@ -84,3 +84,17 @@ def test_load_raw_files(spark, scratch):
     for e in ENTITIES:
         assert rows_of(I.detail_table(spark, root, e).read()) == stored[e.table]
     assert I.line_quarantine(spark, root).read().count() == n_rejects
+
+
+def test_start_seq_appends_after_existing_records(spark, scratch):
+    s = "\x01"
+    # Made-up landing lines for two loads of the same file name.
+    raw = spark.createDataFrame([("/l/userSkill.txt", 0, s.join(["U1", "java"])),
+                                 ("/l/userSkill.txt", 8, s.join(["U2", "sql"]))],
+                                "file_path string, byte_offset bigint, line string")
+    root = os.path.join(scratch, "load-append")
+    I.load_raw_files(spark, raw, root)
+    I.load_raw_files(spark, raw, root, start_seq=2)
+    from tidemark.schemas import BY_TABLE
+    got = sorted(tuple(r) for r in I.detail_table(spark, root, BY_TABLE["user_skill"]).read().collect())
+    assert got == [(1, "U1", "java"), (2, "U2", "sql"), (3, "U1", "java"), (4, "U2", "sql")]

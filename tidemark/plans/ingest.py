@@ -25,10 +25,14 @@ from tidemark.sources.raw_files import (
 ROWS_PER_BUCKET = 1 << 20
 
 
-def classify_lines(raw: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def classify_lines(raw: DataFrame, range_bytes: int = RANGE_BYTES, start_seq: int = 0) -> DataFrame:
     """Every landing line with ``seq``, ``tag``, ``entity``, ``fields`` and
-    ``reason`` (NULL for a line that loads)."""
+    ``reason`` (NULL for a line that loads). ``seq`` is the line number in
+    its file plus ``start_seq``: 0 makes a reload of the same files replace
+    the same records; a larger value appends them after existing records."""
     lines = numbered_lines(raw, range_bytes)
+    if start_seq:
+        lines = lines.withColumn("seq", F.col("seq") + F.lit(start_seq))
     tag = tag_of_path()
     fields = split_keep_empty("line", SEPARATOR)
     out = lines.select("file_path", "byte_offset", "seq", "line", tag.alias("tag"),
@@ -104,7 +108,7 @@ def load_report(classified: DataFrame) -> DataFrame:
 
 
 def load_raw_files(spark: SparkSession, raw: DataFrame, root: str,
-                   range_bytes: int = RANGE_BYTES) -> DataFrame:
+                   range_bytes: int = RANGE_BYTES, start_seq: int = 0) -> DataFrame:
     """Load landing lines into the six detail tables under ``root`` and the
     rejects into its line quarantine; return the per-file report.
 
@@ -113,7 +117,7 @@ def load_raw_files(spark: SparkSession, raw: DataFrame, root: str,
     line numbers). Rerunning the same load leaves every table unchanged.
     """
     stage = f"{root.rstrip('/')}/_staging/classified-{uuid.uuid4().hex}"
-    classify_lines(raw, range_bytes).write.mode("errorifexists").parquet(stage)
+    classify_lines(raw, range_bytes, start_seq).write.mode("errorifexists").parquet(stage)
     classified = spark.read.parquet(stage)
     for e in ENTITIES:
         recs = typed_records(classified, e)

@@ -30,23 +30,25 @@ def user_keys(basic: DataFrame, ordered: bool = False) -> DataFrame:
     return out.orderBy("user_key", "seq") if ordered else out
 
 
-def clean_degree(edu: DataFrame, max_degree: int = MAX_DEGREE) -> DataFrame:
+def clean_degree(edu: DataFrame, max_degree: int = MAX_DEGREE, ordered: bool = False) -> DataFrame:
     """Education records with a degree, keyed by user number; codes above
     ``max_degree`` become -1, all others (0 and negatives included) pass."""
-    return (edu.where(nonempty("uid") & F.col("degree").isNotNull())
-               .select("seq", "uid", user_key("uid").alias("user_key"),
-                       F.when(F.col("degree") > max_degree, F.lit(-1))
-                        .otherwise(F.col("degree")).cast("int").alias("degree")))
+    out = (edu.where(nonempty("uid") & F.col("degree").isNotNull())
+              .select("seq", "uid", user_key("uid").alias("user_key"),
+                      F.when(F.col("degree") > max_degree, F.lit(-1))
+                       .otherwise(F.col("degree")).cast("int").alias("degree")))
+    return out.orderBy("user_key", "seq") if ordered else out
 
 
-def clean_interest(interest: DataFrame) -> DataFrame:
+def clean_interest(interest: DataFrame, ordered: bool = False) -> DataFrame:
     """Interest records with a name, keyed by user number; an empty name
     becomes the text ``null`` and every other name is kept as it is."""
     name = F.col("interest_name")
-    return (interest.where(nonempty("uid") & name.isNotNull())
-                    .select("seq", "uid", user_key("uid").alias("user_key"),
-                            F.when(name == "", F.lit("null")).otherwise(name)
-                             .alias("interest_name")))
+    out = (interest.where(nonempty("uid") & name.isNotNull())
+                   .select("seq", "uid", user_key("uid").alias("user_key"),
+                           F.when(name == "", F.lit("null")).otherwise(name)
+                            .alias("interest_name")))
+    return out.orderBy("user_key", "seq") if ordered else out
 
 
 def behavior_flags(behavior: DataFrame) -> DataFrame:
