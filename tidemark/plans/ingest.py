@@ -70,7 +70,7 @@ def _line_bucket():
     # A file hash and a 64 MiB range of byte offsets: one huge file with
     # many bad lines spreads over many buckets instead of one.
     return (F.pmod(F.xxhash64("file_path"), F.lit(QUARANTINE_FILE_HASHES)).cast("bigint")
-            * F.lit(1 << 40) + F.floor(F.col("byte_offset") / F.lit(RANGE_BYTES)).cast("bigint"))
+            * F.lit(1 << 40) + F.expr(f"byte_offset div {RANGE_BYTES}"))
 
 
 def detail_table(spark: SparkSession, root: str, entity: Entity) -> KeyedTable:

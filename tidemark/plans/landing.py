@@ -27,7 +27,7 @@ def publish_messages(raw: DataFrame, range_bytes: int = RF.RANGE_BYTES) -> DataF
                      .withColumn("_t", F.coalesce(F.get(F.split("line", SEPARATOR, -1),
                                                         RF.BEHAVIOR_TIME_FIELD), F.lit(""))))
     keyed = change_point_keys(behavior, ["file_path"], "seq", "_t",
-                              F.floor(F.col("byte_offset") / F.lit(range_bytes)).cast("bigint"))
+                              F.expr(f"byte_offset div {int(range_bytes)}"))
     others = lines.where(~is_behavior | F.col("tag").isNull()).withColumn("batch_key", F.col("seq"))
     cols = ["file_path", "seq", "line", "tag", "batch_key"]
     all_lines = keyed.select(*cols).unionByName(others.select(*cols))

@@ -6,9 +6,9 @@ record numbers, a hash for text keys), so an update never moves a row. A merge:
 
 1. computes the new content of each touched bucket (old rows not replaced or
    deleted, plus the incoming winners),
-2. writes it, one file per bucket, to a staging folder inside the table folder (Spark skips folders
-   starting with ``_`` when reading the table), which cuts lineage and keeps
-   the new version safe until the commit,
+2. writes it, one file per bucket, to a staging folder inside the table
+   folder (Spark skips folders starting with ``_`` when reading the table),
+   which cuts lineage and keeps the new version safe until the commit,
 3. overwrites exactly the touched buckets (dynamic partition overwrite) and
    empties buckets left with no rows (static partition overwrite),
 4. removes the staging folder it made.
@@ -32,7 +32,7 @@ BUCKET = "_bucket"
 
 def seq_bucket(rows_per_bucket: int) -> Callable[[], Column]:
     """Bucket of a record-number key: ``seq div rows_per_bucket``."""
-    return lambda: F.floor(F.col("seq") / F.lit(rows_per_bucket)).cast("bigint")
+    return lambda: F.expr(f"seq div {int(rows_per_bucket)}").cast("bigint")
 
 
 def hash_bucket(cols: Sequence[str], n_buckets: int) -> Callable[[], Column]:

@@ -56,7 +56,7 @@ def tag_by_path(raw: DataFrame) -> DataFrame:
 
 
 def _range_of_offset(range_bytes: int) -> Column:
-    return F.floor(F.col("byte_offset") / F.lit(range_bytes)).cast("bigint")
+    return F.expr(f"byte_offset div {int(range_bytes)}")
 
 
 def sequence_numbers(raw: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -84,7 +84,7 @@ def change_batches(raw: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
                      .withColumn("_t", F.coalesce(F.get(split_keep_empty("line", SEPARATOR),
                                                         BEHAVIOR_TIME_FIELD), F.lit(""))))
     keyed = change_point_keys(behavior, ["file_path"], "seq", "_t",
-                              F.floor(F.col("byte_offset") / F.lit(range_bytes)).cast("bigint"))
+                              F.expr(f"byte_offset div {int(range_bytes)}"))
     others = lines.where(~is_behavior).withColumn("batch_key", F.col("seq"))
     cols = ["file_path", "byte_offset", "seq", "batch_key"]
     return keyed.select(*cols).unionByName(others.select(*cols))
