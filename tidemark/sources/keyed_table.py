@@ -104,10 +104,22 @@ class KeyedTable:
     def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> dict:
         """Upsert ``upserts`` (rows of the table schema) and delete the keys in
         ``deletes`` (a DataFrame holding the key columns). Returns counts."""
+        cached: list[DataFrame] = []
+        try:
+            return self._merge(upserts, deletes, cached)
+        finally:
+            for df in cached:
+                df.unpersist()
+
+    def _merge(self, upserts: DataFrame | None, deletes: DataFrame | None,
+               cached: list[DataFrame]) -> dict:
         cols = [f.name for f in self.schema.fields]
         parts = []
+        up = None
         if upserts is not None:
-            up = self._winners(upserts.select(*cols)).withColumn(BUCKET, self.bucket())
+            # Used for the touched buckets and again for the new content.
+            up = self._winners(upserts.select(*cols)).withColumn(BUCKET, self.bucket()).persist()
+            cached.append(up)
             parts.append(up.select(BUCKET))
         if deletes is not None:
             dl = deletes.select(*self.keys).distinct().withColumn(BUCKET, self.bucket())
