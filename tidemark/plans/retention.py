@@ -86,8 +86,11 @@ def write_archive(spark: SparkSession, rows: DataFrame, archive_root: str,
     if _exists(spark, folder + "/_SUCCESS") and _exists(spark, keys + "/_SUCCESS"):
         return folder
     lines = archive_lines(rows)
-    lines.select("line").write.mode("overwrite").option("lineSep", "\r\n").text(folder)
-    lines.select("seq").write.mode("overwrite").parquet(keys)
+    # Append, never overwrite: an uncommitted folder from a failed attempt
+    # holds no committed part files, and anything unexpected in it makes the
+    # line count disagree with the key count, which blocks the delete.
+    lines.select("line").write.mode("append").option("lineSep", "\r\n").text(folder)
+    lines.select("seq").write.mode("append").parquet(keys)
     return folder
 
 
