@@ -83,14 +83,15 @@ def write_archive(spark: SparkSession, rows: DataFrame, archive_root: str,
     Returns the archive folder. A committed archive is never overwritten."""
     folder = f"{archive_root.rstrip('/')}/{archive_name(as_of)}"
     keys = folder + "_keys"
-    if _exists(spark, folder + "/_SUCCESS") and _exists(spark, keys + "/_SUCCESS"):
-        return folder
     lines = archive_lines(rows)
-    # Append, never overwrite: an uncommitted folder from a failed attempt
-    # holds no committed part files, and anything unexpected in it makes the
-    # line count disagree with the key count, which blocks the delete.
-    lines.select("line").write.mode("append").option("lineSep", "\r\n").text(folder)
-    lines.select("seq").write.mode("append").parquet(keys)
+    # Each half is written once and never overwritten. Append: an
+    # uncommitted folder from a failed attempt holds no committed part files,
+    # and anything unexpected in it makes the line count disagree with the
+    # key count, which blocks the delete.
+    if not _exists(spark, folder + "/_SUCCESS"):
+        lines.select("line").write.mode("append").option("lineSep", "\r\n").text(folder)
+    if not _exists(spark, keys + "/_SUCCESS"):
+        lines.select("seq").write.mode("append").parquet(keys)
     return folder
 
 
