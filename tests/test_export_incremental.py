@@ -43,3 +43,41 @@ def test_count_overflow_fails(spark):
 def test_profile_incremental(spark, tables_dir):
     assert_matches_sql(INC.profile_incremental_at(spark, tables_dir), tables_dir,
                        INC.PROFILE_INCREMENTAL_SQL)
+
+
+def test_incremental_recomputes_latest_and_drops_emptied_users(spark, scratch):
+    import datetime as dt
+    import os
+
+    from tidemark.plans.messages import behavior_table
+    from tidemark.plans.profile import user_profile
+    from tidemark.streaming.activity import profile_table
+    t = dt.datetime
+    # Made-up tables: U1's latest row (seq 2) is replaced by an older one,
+    # U2's only row moves to U3, and U4 gets its first row.
+    basic = spark.createDataFrame([(1, "U1"), (2, "U2"), (3, "U3"), (4, "U4")], "seq bigint, uid string")
+    edu = spark.createDataFrame([], "seq bigint, uid string, degree int")
+    interest = spark.createDataFrame([], "seq bigint, uid string, interest_name string")
+    rows = spark.createDataFrame(
+        [(1, "U1", 1, "A1", t(2015, 1, 1)), (2, "U1", 2, "A2", t(2015, 5, 1)),
+         (3, "U2", 0, "A3", t(2015, 2, 1)), (4, "U1", 9, "A4", None)],
+        "seq bigint, uid string, behavior int, aid string, behavior_time timestamp_ntz")
+    ts = t(2016, 1, 4)
+    msgs = spark.createDataFrame(
+        [("t", 0, i, bytearray(b"1"), bytearray(v.encode()), ts + dt.timedelta(seconds=i), 1)
+         for i, v in enumerate(["2,U1,1,A9,2015-03-01 00:00:00,2", "2,U3,0,A3,2015-02-01 00:00:00,3",
+                                "2,U4,2,A5,2015-07-01 00:00:00.5,5"])],
+        "topic string, partition int, offset bigint, key binary, value binary, "
+        "timestamp timestamp, timestamp_type int")
+    root = os.path.join(scratch, "incremental-edge")
+    behavior = behavior_table(spark, root)
+    behavior.merge(upserts=rows)
+    state = INC.activity_state_table(spark, root)
+    state.merge(upserts=INC.activity_state(rows))
+    profile = profile_table(spark, root)
+    profile.merge(upserts=user_profile(basic, edu, interest, rows))
+    INC.refresh_profile(spark, behavior, state, profile, basic, edu, interest, msgs, root + "/_s")
+    got = sorted(tuple(r) for r in profile.read().collect())
+    assert got == sorted(tuple(r) for r in user_profile(basic, edu, interest, behavior.read()).collect())
+    assert {r[0]: r[6] for r in got} == {"U1": t(2015, 3, 1), "U3": t(2015, 2, 1),
+                                         "U4": t(2015, 7, 1, 0, 0, 0, 500000)}
