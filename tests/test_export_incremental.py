@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from tests.conftest import _data_root, table_dirs
-from tests.oracle import assert_matches_sql
+from tests.sqlcheck import assert_matches_sql
 from tidemark.plans import export as X
 from tidemark.plans import incremental as INC
 

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.conftest import _data_root, table_dirs
-from tests.oracle import assert_matches_sql, rows_of, sql_rows
+from tests.sqlcheck import assert_matches_sql, rows_of, sql_rows
 from tidemark.catalog import read_table
 from tidemark.plans import ingest as I
 from tidemark.schemas import ENTITIES

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window, functions as F
 
 from tests.conftest import _data_root, table_dirs
-from tests.oracle import rows_of
+from tests.sqlcheck import rows_of
 from tidemark.catalog import read_table
 from tidemark.plans import ingest, landing, profile, recommend
 from tidemark.plans.messages import routed_records, typed_from_fields, winning_records

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from tests.conftest import table_dirs, _data_root
-from tests.oracle import assert_matches_sql
+from tests.sqlcheck import assert_matches_sql
 from tidemark.plans import profile as P
 
 CASES = [

@@ -3,7 +3,7 @@ import math
 import pytest
 
 from tests.conftest import _data_root, table_dirs
-from tests.oracle import assert_matches_sql, duck
+from tests.sqlcheck import assert_matches_sql, duck
 from tidemark.plans import quality as Q
 from tidemark.plans import reports as R
 from tidemark.plans import snapshots as S
