@@ -47,19 +47,25 @@ def change_point_keys(df: DataFrame, group: Sequence[str], seq: str, value: str,
     change points cross range borders through per-range summaries.
     """
     group = list(group)
-    ranged = df.withColumn(RANGE, range_of)
     in_range = Window.partitionBy(*group, RANGE).orderBy(seq)
     ranges = Window.partitionBy(*group).orderBy(RANGE)
-    edges = (ranged.groupBy(*group, RANGE)
-                   .agg(F.max_by(value, seq).alias("_last_value"), F.max(seq).alias("_last_seq"))
-                   .withColumn("_prev_value",
-                               F.coalesce(F.lag("_last_value").over(ranges), F.lit("")))
-                   .withColumn("_group_last", F.max("_last_seq").over(
-                       ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-                   .drop("_last_value", "_last_seq"))
-    flagged = (ranged.join(edges, [*group, RANGE], "inner")
-                     .withColumn("_prev", F.coalesce(F.lag(value).over(in_range), F.col("_prev_value")))
-                     .withColumn("_changed", F.col(value) != F.col("_prev")))
+    local = (df.withColumn(RANGE, range_of)
+               .withColumn("_lag", F.lag(value).over(in_range))
+               .withColumn("_is_last", F.lead(seq).over(in_range).isNull()))
+    # One row per range: its last value and seq, taken from the window
+    # itself (no aggregation over all rows).
+    edges = (local.where(F.col("_is_last"))
+                  .select(*group, RANGE, F.col(value).alias("_last_value"),
+                          F.col(seq).alias("_last_seq"))
+                  .withColumn("_prev_value",
+                              F.coalesce(F.lag("_last_value").over(ranges), F.lit("")))
+                  .withColumn("_group_last", F.max("_last_seq").over(
+                      ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+                  .drop("_last_value", "_last_seq"))
+    flagged = (local.join(edges, [*group, RANGE], "inner")
+                    .withColumn("_prev", F.coalesce(F.col("_lag"), F.col("_prev_value")))
+                    .withColumn("_changed", F.col(value) != F.col("_prev"))
+                    .drop("_lag", "_is_last"))
     # Running minimum from the end of the range: the next change point at or
     # after each row, computed in one pass over the reversed order.
     from_end = (Window.partitionBy(*group, RANGE).orderBy(F.desc(seq))
