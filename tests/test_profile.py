@@ -68,3 +68,20 @@ def test_user_key_shapes(spark):
     assert got == {"U000000042": 42, "X000000042": 42, "U42": 42, "guest": None, "U 42": None,
                    "U99999999999": None, "U+7": 7, "U-7": -7, "U": None, "": None, None: None,
                    "U42\r": None, "u0": 0, "U2147483647": 2147483647, "U2147483648": None}
+
+
+def test_profile_job_writes_table_and_stage_report(spark, scratch):
+    import os
+
+    from tests.sqlcheck import sql_rows
+    from tidemark.catalog import read_table
+    tables_dir = table_dirs(_data_root())[1]
+    t = {n: read_table(spark, tables_dir, n) for n in
+         ("user_basic", "user_edu", "user_interest", "user_behavior")}
+    out = os.path.join(scratch, "profile-job")
+    counts = P.profile_job(t["user_basic"], t["user_edu"], t["user_interest"],
+                           t["user_behavior"], out)
+    assert sorted(tuple(r) for r in counts.collect()) == sorted(
+        sql_rows(tables_dir, P.STAGE_COUNTS_SQL))
+    assert spark.read.parquet(out + "/user_profile").count() == dict(
+        (r.stage, r.n_rows) for r in counts.collect())["user_profile"]

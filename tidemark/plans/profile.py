@@ -156,7 +156,7 @@ def null_audit(basic: DataFrame, edu: DataFrame, interest: DataFrame) -> DataFra
 
 
 def stage_counts(basic: DataFrame, edu: DataFrame, interest: DataFrame,
-                 behavior: DataFrame) -> DataFrame:
+                 behavior: DataFrame, include_profile: bool = True) -> DataFrame:
     """Row counts of the profile's stages, as one small DataFrame."""
     stages = [
         ("user_keys", user_keys(basic)),
@@ -164,8 +164,9 @@ def stage_counts(basic: DataFrame, edu: DataFrame, interest: DataFrame,
         ("clean_interest", clean_interest(interest)),
         ("behavior_flags", behavior_flags(behavior)),
         ("user_activity", user_activity(behavior)),
-        ("user_profile", user_profile(basic, edu, interest, behavior)),
     ]
+    if include_profile:
+        stages.append(("user_profile", user_profile(basic, edu, interest, behavior)))
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
                .select(F.lit(name).alias("stage"), "n_rows") for name, df in stages]
     out = parts[0]
@@ -179,8 +180,9 @@ def profile_job(basic: DataFrame, edu: DataFrame, interest: DataFrame, behavior:
     """Write the profile table to ``out_dir/user_profile`` and the stage row
     counts to ``out_dir/stage_counts``; return the stage counts.
 
-    The profile's own row count is observed while it is written (no second
-    pass over the written rows) and checked against the stage report.
+    The profile's row count is observed while it is written, so the report
+    does not compute the profile a second time; the other stages are cheap
+    counts over single tables.
     """
     from pyspark.sql import Observation
     spark = behavior.sparkSession
@@ -188,13 +190,12 @@ def profile_job(basic: DataFrame, edu: DataFrame, interest: DataFrame, behavior:
     profile = user_profile(basic, edu, interest, behavior, max_degree)
     (profile.observe(obs, F.count(F.lit(1)).alias("rows"))
             .write.mode("errorifexists").parquet(f"{out_dir}/user_profile"))
+    observed = spark.createDataFrame([("user_profile", int(obs.get["rows"]))],
+                                     "stage string, n_rows bigint")
     counts_path = f"{out_dir}/stage_counts"
-    stage_counts(basic, edu, interest, behavior).write.mode("errorifexists").parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-    reported = counts.where(F.col("stage") == "user_profile").first()
-    if reported is None or reported.n_rows != obs.get["rows"]:
-        raise RuntimeError("profile rows written differ from the stage report")
-    return counts
+    (stage_counts(basic, edu, interest, behavior, include_profile=False).unionByName(observed)
+     .write.mode("errorifexists").parquet(counts_path))
+    return spark.read.parquet(counts_path)
 
 
 # ---- reference SQL (DuckDB) stating what the queries return ------------
