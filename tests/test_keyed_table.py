@@ -53,3 +53,20 @@ def test_interrupted_commit_is_finished_by_next_merge(spark, scratch):
     got = {r.seq: r.v for r in table.read().collect()}
     assert got[5] == "b" and set(got) == set(range(20))
     assert table.recover() == 0
+
+
+def test_null_key_parts_match_null(spark, scratch):
+    from pyspark.sql import types as T
+
+    from tidemark.sources.keyed_table import hash_bucket
+    st = T.StructType([T.StructField("entity", T.StringType()), T.StructField("reason", T.StringType()),
+                       T.StructField("n", T.LongType())])
+    table = KeyedTable(spark, os.path.join(scratch, "keyed-nulls"), st, ["entity", "reason"],
+                       hash_bucket(["reason"], 4))
+    schema = "entity string, reason string, n bigint"
+    table.merge(upserts=spark.createDataFrame([(None, None, 1), ("a", None, 2), ("a", "x", 3)], schema))
+    table.merge(upserts=spark.createDataFrame([(None, None, 10), ("a", None, 20)], schema))
+    got = sorted(((r.entity or ""), (r.reason or ""), r.n) for r in table.read().collect())
+    assert got == [("", "", 10), ("a", "", 20), ("a", "x", 3)]
+    table.merge(deletes=spark.createDataFrame([(None, None)], "entity string, reason string"))
+    assert sorted(r.n for r in table.read().collect()) == [3, 20]
