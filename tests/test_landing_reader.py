@@ -57,3 +57,29 @@ def test_round_trip_of_landing_table(spark, scratch):
                         .collect()}
     want = {(r.file_path, r.byte_offset, r.line) for r in raw.collect()}
     assert got == want
+
+
+def test_load_from_files_equals_load_from_lines_table(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import _data_root, table_dirs
+    from tests.sqlcheck import rows_of
+    from tidemark.catalog import read_table
+    from tidemark.plans import ingest
+    tables_dir = table_dirs(_data_root())[1]
+    raw = read_table(spark, tables_dir, "raw_lines")
+    folder = os.path.join(scratch, "landing-load")
+    by_file = {}
+    for r in raw.orderBy("file_path", "byte_offset").collect():
+        by_file.setdefault(r.file_path, []).append(r.line)
+    for path, lines in by_file.items():
+        target = os.path.join(folder, path.lstrip("/"))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as f:
+            f.write("".join(line + "\n" for line in lines).encode())
+    files = read_landing_files(spark, [os.path.join(folder, p.lstrip("/")) for p in by_file])
+    files = files.withColumn("file_path", F.regexp_replace("file_path", "^file:/+", "/"))
+    files = files.withColumn("file_path", F.substring("file_path", len(folder) + 1, 1 << 20))
+    from_files = ingest.load_raw_files(spark, files, os.path.join(scratch, "load-files"))
+    from_table = ingest.load_raw_files(spark, raw, os.path.join(scratch, "load-table"))
+    assert rows_of(from_files) == rows_of(from_table)
