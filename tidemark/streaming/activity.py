@@ -53,10 +53,16 @@ def user_dimensions(spark: SparkSession, basic: DataFrame, edu: DataFrame, inter
                     path: str) -> DataFrame:
     """Chosen uid, degree (-1 without education) and interest per user key,
     written once as a table that every micro-batch joins against."""
-    dims = (latest_per_user(basic, edu, interest).where(F.col("uid").isNotNull())
-            .select("uid", F.coalesce("degree", F.lit(-1)).cast("int").alias("degree"),
-                    "interest_name"))
-    dims.write.mode("errorifexists").parquet(path)
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    committed = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+    if not committed:
+        # A restart from the checkpoint reuses the table written at the first
+        # start, so the state and the dimensions stay consistent.
+        dims = (latest_per_user(basic, edu, interest).where(F.col("uid").isNotNull())
+                .select("uid", F.coalesce("degree", F.lit(-1)).cast("int").alias("degree"),
+                        "interest_name"))
+        dims.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
