@@ -48,7 +48,7 @@ _CHECKSUMS = 0x80
 # word after it. No token crosses a border between pieces.
 _SPACE = "".join(map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                            0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _KNOWN_PIECES = 1_000_000
 _LONG_PIECE = 40
 
@@ -66,7 +66,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        pieces = [_PIECE.findall(t or "") for t in texts]
+        pieces = [PIECE.findall(t or "") for t in texts]
         known = self._known
         if len(known) > _KNOWN_PIECES:
             known.clear()
