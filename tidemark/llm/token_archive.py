@@ -49,12 +49,23 @@ _CHECKSUMS = 0x80
 _SPACE = "".join(map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                            0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Most pieces are a word and perhaps punctuation, which are split between the
+# two; these skip the tokenizer's splitting and go straight to its merges.
+_WORD = re.compile("( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@[-`{-~]*)")
 _KNOWN_PIECES = 1_000_000
 _LONG_PIECE = 40
 
 MANIFEST = "shard int, path string, n_docs long, n_tokens long"
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable letter that byte-level BPE writes for each byte: the byte's
+    own character where that is printable, else the next one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of short pieces."""
 
@@ -63,6 +74,14 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._known: dict[str, bytes] = {}
+        self._letters = _byte_letters()
+
+    def _merge(self, word: str) -> bytes:
+        ids = self._known.get(word)
+        if ids is None:
+            tokens = self._tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self._letters))
+            ids = self._known[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -71,8 +90,15 @@ class PieceEncoder:
         if len(known) > _KNOWN_PIECES:
             known.clear()
         new = list(set().union(*pieces).difference(known))
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
+        other = []
+        for piece in new:
+            word = _WORD.fullmatch(piece)
+            if word:
+                known[piece] = self._merge(word[1]) + (self._merge(word[2]) if word[2] else b"")
+            else:
+                other.append(piece)
+        for k in range(0, len(other), 10_000):
+            part = other[k:k + 10_000]
             for piece, e in zip(part, self._tokenizer.encode_batch(part, add_special_tokens=False)):
                 known[piece] = np.array(e.ids, dtype="<u4").tobytes()
         out = [b"".join([known[p] for p in ps]) for ps in pieces]
