@@ -127,12 +127,16 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sampl
                         .select("doc_id", F.explode("features").alias("feature")), "toxicity-features")
     usual = found.groupBy("feature").agg(F.count("*").alias("n")).where(
         (F.col("n") >= least_rows) & (F.col("n") <= largest_share * chosen.count()))
-    pairs = found.join(usual, "feature").select("doc_id", "feature").toPandas()
+    usual = materialize(spark, usual.select("feature", F.xxhash64("feature").alias("key")), "toxicity-words")
+    # Only numbers of the bounded sample reach the driver, besides the words once.
+    pairs = found.join(usual, "feature").select("doc_id", "key").toArrow().to_pandas()
+    names = usual.toArrow().to_pydict()
+    names = dict(zip(names["key"], names["feature"]))
     known = chosen.toPandas()
     y = known[categories].to_numpy()
     if not len(y) or (y.min(axis=0) == y.max(axis=0)).any():
         return None
-    words, columns = np.unique(pairs["feature"].to_numpy(dtype=str), return_inverse=True)
+    words, columns = np.unique(pairs["key"].to_numpy(), return_inverse=True)
     known["row"] = np.arange(len(known))
     pairs["column"] = columns
     pairs = pairs.merge(known[["doc_id", "row"]], on="doc_id")
@@ -142,7 +146,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sampl
     for k in range(len(categories)):
         w = fit_logistic(rows, columns, len(words), unseen, y[:, k])
         kept = np.flatnonzero(w[:len(words)])
-        models.append(LinearModel(dict(zip(words[kept].tolist(), w[kept].tolist())),
+        models.append(LinearModel({names[k]: x for k, x in zip(words[kept].tolist(), w[kept].tolist())},
                                   w[len(words):-1].tolist(), float(w[-1])))
         p = np.empty(len(y))
         for f in range(FOLDS):
