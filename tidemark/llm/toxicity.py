@@ -96,13 +96,15 @@ def fit_logistic(rows: np.ndarray, columns: np.ndarray, n_columns: int, earlier:
 
 
 def best_cut(probabilities: np.ndarray, labels: np.ndarray) -> float:
-    """The probability from which on marking rows has the best F1."""
+    """The probability from which on marking rows has the best F1, but at least
+    twice the share of positive rows (0.5 at most), so that a chain which has
+    learned nothing marks nothing."""
     order = np.argsort(-probabilities, kind="stable")
     p, hits = probabilities[order], np.cumsum(labels[order])
     f1 = 2 * hits / (np.arange(1, len(p) + 1) + labels.sum())
     after = np.append(p[1:], 0.0)
     k = int(np.argmax(np.where(after < p, f1, -1)))
-    return float((p[k] + after[k]) / 2)
+    return max(float((p[k] + after[k]) / 2), min(0.5, 2 * float(labels.mean())))
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = SAMPLE_ROWS,
