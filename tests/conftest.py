@@ -38,12 +38,9 @@ def spark(scratch) -> SparkSession:
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
          .config("spark.driver.memory", "8g")
+         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        ckpt = os.path.join(scratch, "checkpoints")
-        s.conf.set("spark.checkpoint.dir", ckpt)
-        s.sparkContext.setCheckpointDir(ckpt)
     yield s
     s.stop()
 

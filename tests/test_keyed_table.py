@@ -70,3 +70,14 @@ def test_null_key_parts_match_null(spark, scratch):
     assert got == [("", "", 10), ("a", "", 20), ("a", "x", 3)]
     table.merge(deletes=spark.createDataFrame([(None, None)], "entity string, reason string"))
     assert sorted(r.n for r in table.read().collect()) == [3, 20]
+
+
+def test_merge_that_empties_every_touched_bucket(spark, scratch):
+    schema = spark.createDataFrame([], "seq bigint, v string").schema
+    table = KeyedTable(spark, os.path.join(scratch, "keyed-emptied"), schema, ["seq"], seq_bucket(10))
+    table.merge(upserts=spark.createDataFrame([(1, "a"), (2, "b")], "seq bigint, v string"))
+    keys = spark.createDataFrame([(1,), (2,)], "seq bigint")
+    table.merge(deletes=keys)
+    assert table.read().count() == 0
+    table.merge(deletes=keys)
+    assert table.read().count() == 0

@@ -58,8 +58,12 @@ def read_exported(spark: SparkSession, url: str, properties: dict[str, str] | No
 def profile_jdbc_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the profile and return the rows as the database holds them."""
     t = Tables(spark, tables_dir)
-    url = spark.conf.get(URL_SETTING, None) or \
-        f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex[:12]};create=true"
+    url = spark.conf.get(URL_SETTING, None)
+    if not url:
+        # An in-memory database is seen by one process only.
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+        url = f"jdbc:derby:memory:tidemark_{uuid.uuid4().hex[:12]};create=true"
     rows = user_info_rows(user_profile(t.user_basic, t.user_edu, t.user_interest, t.user_behavior))
     export_profile(rows, url)
     return read_exported(spark, url).select(

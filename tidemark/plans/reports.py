@@ -142,25 +142,25 @@ def top_users(behavior: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("activity_rank", "uid", "n_events", "n_articles")
 
 
-# Relative standard deviation of the distinct-count sketches: about 0.8% in
-# practice, so a 5% bound holds at six standard deviations.
-SKETCH_RSD = 0.01
+# Base-2 logarithm of the distinct-count sketches' registers: small counts are
+# exact, large ones have a standard error of 0.8%. A sketch grows with its count.
+SKETCH_LOG_SIZE = 14
 
 
-def article_reach_approx(behavior: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated distinct users per article (HyperLogLog++ sketches merged
+def article_reach_approx(behavior: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Estimated distinct users per article (HyperLogLog sketches merged
     across map tasks; no per-user data crosses the shuffle)."""
     return (behavior.where(nonempty("aid"))
                     .groupBy("aid")
-                    .agg(F.approx_count_distinct(F.when(nonempty("uid"), F.col("uid")), rsd)
+                    .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(nonempty("uid"), F.col("uid")), log_size))
                           .cast("double").alias("approx_users")))
 
 
-def daily_active_users_approx(behavior: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def daily_active_users_approx(behavior: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
     """Estimated distinct active users per calendar day."""
     return (behavior.where(F.col("behavior_time").isNotNull())
                     .groupBy(F.to_date("behavior_time").alias("day"))
-                    .agg(F.approx_count_distinct(F.when(nonempty("uid"), F.col("uid")), rsd)
+                    .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(nonempty("uid"), F.col("uid")), log_size))
                           .cast("double").alias("approx_users")))
 
 

@@ -11,6 +11,7 @@ than ``days`` x 24 h before the run time; for a bare comparison that is
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -76,6 +77,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if _exists(spark, target) or not fs.rename(path(source), path(target)):
+        raise RuntimeError(f"can't rename {source} to {target}")
+
+
 def write_archive(spark: SparkSession, rows: DataFrame, archive_root: str,
                   as_of: dt.datetime) -> str:
     """Write the archive folder for ``as_of`` (UTF-8 lines ending in CRLF) and
@@ -84,14 +92,15 @@ def write_archive(spark: SparkSession, rows: DataFrame, archive_root: str,
     folder = f"{archive_root.rstrip('/')}/{archive_name(as_of)}"
     keys = folder + "_keys"
     lines = archive_lines(rows)
-    # Each half is written once and never overwritten. Append: an
-    # uncommitted folder from a failed attempt holds no committed part files,
-    # and anything unexpected in it makes the line count disagree with the
-    # key count, which blocks the delete.
-    if not _exists(spark, folder + "/_SUCCESS"):
-        lines.select("line").write.mode("append").option("lineSep", "\r\n").text(folder)
-    if not _exists(spark, keys + "/_SUCCESS"):
-        lines.select("seq").write.mode("append").parquet(keys)
+    # Each half is written to a folder of this attempt and renamed once it is
+    # complete, so a failed attempt leaves nothing under the final names.
+    attempt = f"{archive_root.rstrip('/')}/_attempts/{uuid.uuid4().hex}"
+    if not _exists(spark, folder):
+        lines.select("line").write.option("lineSep", "\r\n").text(attempt)
+        _rename(spark, attempt, folder)
+    if not _exists(spark, keys):
+        lines.select("seq").write.parquet(attempt + "_keys")
+        _rename(spark, attempt + "_keys", keys)
     return folder
 
 

@@ -25,7 +25,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 BUCKET = "_bucket"
 
@@ -158,18 +158,21 @@ class KeyedTable:
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         # One task per bucket, so every bucket is rewritten as one file
         # instead of one file per task and bucket. The buckets that still
-        # hold rows are observed during the same write.
-        obs = Observation(f"staged-{uuid.uuid4().hex[:8]}")
-        (new.select(*cols, BUCKET).observe(obs, F.collect_set(BUCKET).alias("present"))
-            .repartition(BUCKET)
+        # hold rows are those with a staged folder.
+        (new.select(*cols, BUCKET).repartition(BUCKET)
             .write.mode("errorifexists").partitionBy(BUCKET).parquet(staging))
-        present = set(obs.get["present"] or [])
+        present = self._staged_buckets(staging)
         emptied = [b for b in touched if b not in present]
         self._write_text(f"{staging}/_EMPTIED", ",".join(str(b) for b in emptied))
         n_emptied = self._apply(staging, bool(present), emptied)
         self._remove_own(staging)
         return {"buckets": len(touched), "emptied": n_emptied}
 
+    def _staged_buckets(self, staging: str) -> set[int]:
+        names = [s.getPath().getName() for s in
+                 self._fs().listStatus(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging))]
+        return {int(n.removeprefix(BUCKET + "=")) for n in names if n.startswith(BUCKET + "=")}
+
     def _apply(self, staging: str, has_rows: bool, emptied: list[int]) -> int:
         """Swap the staged buckets into the table and mark the staging applied."""
         if has_rows:
