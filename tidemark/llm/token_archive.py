@@ -116,7 +116,7 @@ def _encoder(tokenizer_path: str) -> PieceEncoder:
 class ShardWriter:
     """Writes frames in order, then the document ids and the seek table."""
 
-    def __init__(self, stream, level: int = 3):
+    def __init__(self, stream, level: int = 1):
         self._stream = stream
         self._compressor = zstandard.ZstdCompressor(level=level)
         self._entries = bytearray()
