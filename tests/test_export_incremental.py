@@ -45,7 +45,8 @@ def test_profile_incremental(spark, tables_dir):
                        INC.PROFILE_INCREMENTAL_SQL)
 
 
-def test_incremental_recomputes_latest_and_drops_emptied_users(spark, scratch):
+@pytest.mark.parametrize("stop_before", [None, "merge_behavior_messages", "materialize"])
+def test_incremental_recomputes_latest_and_drops_emptied_users(spark, scratch, monkeypatch, stop_before):
     import datetime as dt
     import os
 
@@ -69,14 +70,24 @@ def test_incremental_recomputes_latest_and_drops_emptied_users(spark, scratch):
                                 "2,U4,2,A5,2015-07-01 00:00:00.5,5"])],
         "topic string, partition int, offset bigint, key binary, value binary, "
         "timestamp timestamp, timestamp_type int")
-    root = os.path.join(scratch, "incremental-edge")
+    root = os.path.join(scratch, f"incremental-edge-{stop_before}")
     behavior = behavior_table(spark, root)
     behavior.merge(upserts=rows)
-    state = INC.activity_state_table(spark, root)
-    state.merge(upserts=INC.activity_state(rows))
     profile = profile_table(spark, root)
     profile.merge(upserts=user_profile(basic, edu, interest, rows))
-    INC.refresh_profile(spark, behavior, state, profile, basic, edu, interest, msgs, root + "/_s")
+
+    def refresh():
+        INC.refresh_profile(spark, behavior, profile, basic, edu, interest, msgs, root + "/touched")
+
+    def stop(*args):
+        raise OSError("stopped during the refresh")
+
+    if stop_before:
+        with monkeypatch.context() as m:
+            m.setattr(INC, stop_before, stop)
+            with pytest.raises(OSError):
+                refresh()
+    refresh()
     got = sorted(tuple(r) for r in profile.read().collect())
     assert got == sorted(tuple(r) for r in user_profile(basic, edu, interest, behavior.read()).collect())
     assert {r[0]: r[6] for r in got} == {"U1": t(2015, 3, 1), "U3": t(2015, 2, 1),

@@ -1,64 +1,74 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.sources.keyed_table import KeyedTable, seq_bucket
+from tidemark.sources.keyed_table import KeyedTable, hash_bucket, seq_bucket
+
+SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("v", T.StringType())])
+
+
+def _rows(spark, *rows):
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def _content(table):
+    return {r.seq: r.v for r in table.read().collect()}
 
 
 def test_merge_rewrites_touched_buckets_and_empties_drained_ones(spark, scratch):
-    schema = "seq bigint, v string"
-    from pyspark.sql import types as T
-    st = T.StructType([T.StructField("seq", T.LongType()), T.StructField("v", T.StringType())])
-    path = os.path.join(scratch, "keyed-buckets")
-    table = KeyedTable(spark, path, st, ["seq"], seq_bucket(10))
+    table = KeyedTable(spark, os.path.join(scratch, "keyed-buckets"), SCHEMA, ["seq"], seq_bucket(10))
     table.merge(upserts=spark.range(0, 35).select(F.col("id").alias("seq"),
                                                    F.col("id").cast("string").alias("v")))
     assert table.read().count() == 35
-    stamp = {b: os.path.getmtime(os.path.join(path, f"_bucket={b}")) for b in range(4)}
+    before = table.buckets()
+    assert set(before) == {0, 1, 2, 3}
     # Delete all of bucket 1, replace one row of bucket 2, add a row in bucket 5.
-    table.merge(upserts=spark.createDataFrame([(25, "x"), (55, "y")], schema),
-                deletes=spark.range(10, 20).select(F.col("id").alias("seq")))
-    got = {r.seq: r.v for r in table.read().collect()}
+    out = table.merge(upserts=_rows(spark, (25, "x"), (55, "y")),
+                      deletes=spark.range(10, 20).select(F.col("id").alias("seq")))
+    assert out == {"buckets": 2, "emptied": 1}
+    got = _content(table)
     assert set(got) == (set(range(35)) - set(range(10, 20))) | {55}
     assert got[25] == "x" and got[55] == "y"
-    assert os.path.getmtime(os.path.join(path, "_bucket=0")) == stamp[0]
-    assert os.path.getmtime(os.path.join(path, "_bucket=3")) == stamp[3]
-    assert not any(n.startswith("_staging") and os.listdir(os.path.join(path, n))
-                   for n in os.listdir(path))
-
-
-def test_interrupted_commit_is_finished_by_next_merge(spark, scratch):
-    from pyspark.sql import types as T
-    st = T.StructType([T.StructField("seq", T.LongType()), T.StructField("v", T.StringType())])
-    path = os.path.join(scratch, "keyed-recover")
-    table = KeyedTable(spark, path, st, ["seq"], seq_bucket(10))
-    table.merge(upserts=spark.range(0, 30).select(F.col("id").alias("seq"),
-                                                  F.lit("a").alias("v")))
-    original_apply = KeyedTable._apply
-
-    def crash(self, staging, has_rows, emptied):
-        raise RuntimeError("crash before the staged buckets were swapped in")
-
-    KeyedTable._apply = crash
-    try:
-        try:
-            table.merge(upserts=spark.createDataFrame([(5, "b")], "seq bigint, v string"),
-                        deletes=spark.range(20, 30).select(F.col("id").alias("seq")))
-        except RuntimeError:
-            pass
-    finally:
-        KeyedTable._apply = original_apply
-    assert {r.seq: r.v for r in table.read().collect()}[5] == "a"
-    assert table.recover() == 1
-    got = {r.seq: r.v for r in table.read().collect()}
-    assert got[5] == "b" and set(got) == set(range(20))
-    assert table.recover() == 0
+    after = table.buckets()
+    assert set(after) == {0, 2, 3, 5}
+    assert (after[0], after[3]) == (before[0], before[3]) and after[2] != before[2]
 
 
-def test_null_key_parts_match_null(spark, scratch):
-    from pyspark.sql import types as T
+@pytest.mark.parametrize("step", ["_commit", "_publish", "_clean"])
+def test_a_stopped_merge_leaves_the_old_or_the_new_table(spark, scratch, monkeypatch, step):
+    table = KeyedTable(spark, os.path.join(scratch, "keyed-stop" + step), SCHEMA, ["seq"], seq_bucket(10))
+    table.merge(upserts=spark.range(0, 30).select(F.col("id").alias("seq"), F.lit("a").alias("v")))
+    old = {i: "a" for i in range(30)}
+    new = {i: "b" if i == 5 else "a" for i in range(20)}
+
+    def merge():
+        table.merge(upserts=_rows(spark, (5, "b")), deletes=spark.range(20, 30).select(F.col("id").alias("seq")))
 
-    from tidemark.sources.keyed_table import hash_bucket
+    def stop(self, *args):
+        raise OSError("stopped during the merge")
+
+    with monkeypatch.context() as m:
+        m.setattr(KeyedTable, step, stop)
+        with pytest.raises(OSError):
+            merge()
+    assert _content(table) == (new if step == "_clean" else old)
+    merge()
+    assert _content(table) == new
+
+
+def test_a_read_planned_before_a_merge_still_works_after_it(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "keyed-read"), SCHEMA, ["seq"], seq_bucket(10))
+    for text in "abc":
+        table.merge(upserts=_rows(spark, (1, text)))
+    planned = table.read()
+    table.merge(upserts=_rows(spark, (1, "d")))
+    assert [r.v for r in planned.collect()] == ["c"]
+    assert _content(table) == {1: "d"}
+
+
+def test_null_key_parts_match_null(spark, scratch):
     st = T.StructType([T.StructField("entity", T.StringType()), T.StructField("reason", T.StringType()),
                        T.StructField("n", T.LongType())])
     table = KeyedTable(spark, os.path.join(scratch, "keyed-nulls"), st, ["entity", "reason"],

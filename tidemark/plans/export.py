@@ -19,6 +19,8 @@ from tidemark.plans.profile import user_profile
 
 TABLE = "UserInfo"
 INT_MAX = 2147483647
+# Tasks that write to the database at the same time.
+MAX_CONNECTIONS = 32
 # Session setting naming the database to export to; without it the export
 # goes to an embedded in-memory Derby database, which is only shared with
 # the executors in local mode.
@@ -45,14 +47,21 @@ def export_profile(rows: DataFrame, url: str, properties: dict[str, str] | None
                    mode: str = "append", batch_size: int = 1000) -> None:
     """Append (default) or overwrite (replacing the table's rows, keeping the
     table) the rows of ``UserInfo``."""
-    props = {"batchsize": str(batch_size), **(properties or {})}
+    props = {"batchsize": str(batch_size), "numPartitions": str(MAX_CONNECTIONS), **(properties or {})}
     if mode == "overwrite":
         props.setdefault("truncate", "true")
     rows.write.jdbc(url, TABLE, mode=mode, properties=props)
 
 
 def read_exported(spark: SparkSession, url: str, properties: dict[str, str] | None = None) -> DataFrame:
-    return spark.read.jdbc(url, TABLE, properties=properties or {})
+    """The rows of ``UserInfo``, read over one connection per last digit of the
+    user id and one for all other ids."""
+    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    uid = dialect.quoteIdentifier("Uid")
+    parts = [f"{uid} LIKE '%{digit}'" for digit in range(10)]
+    others = " AND ".join(f"{uid} NOT LIKE '%{digit}'" for digit in range(10))
+    return spark.read.jdbc(url, TABLE, predicates=[*parts, f"{uid} IS NULL OR ({others})"],
+                           properties=properties or {})
 
 
 def profile_jdbc_at(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,134 +1,78 @@
 """Incremental profile refresh after behavior messages are merged.
 
-A per-user activity state (three code counts, total rows, latest time) is
-kept beside the profile and maintained by deltas: the rows a merge adds
-count +1, the stored rows it replaces count -1. Counts are exact from the
-deltas alone. The latest time only grows from added rows; it must be
-recomputed only for a user whose replaced row may have held that latest
-time, and only those users' rows are read again. Users left with no rows
-leave the state and the profile; users with their first rows enter them.
-
-Deltas are written out before the merge: the plan is lazy, and after the
-merge the replaced rows are gone.
+A merge can change the activity of the users named by its new rows and of
+those named by the rows that these replace. Their ids are written out before
+the merge, because the replaced rows are gone after it, and stay waiting until
+the profile table holds the result. A refresh takes every waiting id, so one
+that stopped between any two writes is made good by the next.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.catalog import Tables, work_dir
+from tidemark.catalog import Tables, materialize, work_dir
 from tidemark.functions import nonempty
 from tidemark.plans.messages import (
     behavior_table, detail_lookup, merge_behavior_messages, routed_records, typed_from_fields,
     winning_records,
 )
-from tidemark.plans.profile import latest_per_user
+from tidemark.plans.profile import user_profile
 from tidemark.schemas import BY_TABLE
-from tidemark.sources.keyed_table import KeyedTable, hash_bucket
-from tidemark.streaming.activity import SINK_BUCKETS, profile_table
-
-STATE = T.StructType([
-    T.StructField("uid", T.StringType()), T.StructField("publish_count", T.LongType()),
-    T.StructField("view_count", T.LongType()), T.StructField("comment_count", T.LongType()),
-    T.StructField("n_rows", T.LongType()), T.StructField("last_time", T.TimestampNTZType()),
-])
-COUNTS = ["publish_count", "view_count", "comment_count", "n_rows"]
-
-
-def activity_state_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root.rstrip('/')}/user_activity_state", STATE, ["uid"],
-                      hash_bucket(["uid"], SINK_BUCKETS))
-
-
-def activity_state(behavior: DataFrame) -> DataFrame:
-    """Per exact uid: code counts, total rows and latest time."""
-    b = F.col("behavior")
-    return (behavior.where(nonempty("uid")).groupBy("uid")
-            .agg(F.count_if(b == 0).cast("bigint").alias("publish_count"),
-                 F.count_if(b == 1).cast("bigint").alias("view_count"),
-                 F.count_if(b == 2).cast("bigint").alias("comment_count"),
-                 F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-                 F.max("behavior_time").alias("last_time")))
-
-
-def _deltas(added: DataFrame, removed: DataFrame) -> DataFrame:
-    def signed(df: DataFrame, sign: int) -> DataFrame:
-        return df.where(nonempty("uid")).select("uid", "behavior", "behavior_time",
-                                                F.lit(sign).alias("_s"))
-    rows = signed(added, 1).unionByName(signed(removed, -1))
-    s, b = F.col("_s"), F.col("behavior")
-
-    def code(c: int):
-        return F.sum(F.when(b == c, s).otherwise(0)).cast("bigint")
-    return (rows.groupBy("uid")
-                .agg(code(0).alias("d_publish"), code(1).alias("d_view"), code(2).alias("d_comment"),
-                     F.sum(s).cast("bigint").alias("d_rows"),
-                     F.max(F.when(s > 0, F.col("behavior_time"))).alias("added_max"),
-                     F.max(F.when(s < 0, F.col("behavior_time"))).alias("removed_max")))
-
-
-def refresh_profile(spark: SparkSession, behavior: KeyedTable, state: KeyedTable,
-                    profile: KeyedTable, basic: DataFrame, edu: DataFrame, interest: DataFrame,
-                    messages: DataFrame, scratch: str) -> dict:
-    """Merge behavior messages into ``behavior``, then bring the activity
-    state and the profile up to date for the users the merge touched."""
+from tidemark.sources.keyed_table import KeyedTable
+from tidemark.streaming.activity import profile_table
+
+REFRESHED = "_REFRESHED"
+
+
+def _waiting(spark: SparkSession, folder: str) -> list:
+    """Complete lists of touched users that no refresh has finished yet."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    lists = [s.getPath() for s in fs.listStatus(path(folder))]
+    return [p for p in lists if fs.exists(path(p, "_SUCCESS")) and not fs.exists(path(p, REFRESHED))]
+
+
+def refresh_profile(spark: SparkSession, behavior: KeyedTable, profile: KeyedTable,
+                    basic: DataFrame, edu: DataFrame, interest: DataFrame,
+                    messages: DataFrame, touched_root: str) -> dict:
+    """Merge behavior messages into ``behavior``, then bring the profiles of the
+    users that the merge touched up to date. ``touched_root`` keeps the lists of
+    touched users and must be the same for every refresh of a profile table."""
     e = BY_TABLE["user_behavior"]
     incoming = typed_from_fields(
         winning_records(routed_records(messages).where(F.col("entity") == e.table)), e)
     replaced = detail_lookup(behavior.read(), messages)
-    deltas_path = f"{scratch.rstrip('/')}/deltas-{uuid.uuid4().hex}"
-    _deltas(incoming, replaced).write.mode("errorifexists").parquet(deltas_path)
-    deltas = spark.read.parquet(deltas_path)
+    (incoming.select("uid").unionByName(replaced.select("uid")).where(nonempty("uid")).distinct()
+     .write.mode("errorifexists").parquet(f"{touched_root.rstrip('/')}/{uuid.uuid4().hex}"))
     merge_behavior_messages(behavior, messages)
 
-    old = state.read().join(deltas.select("uid"), "uid", "left_semi")
-    joined = deltas.join(old, "uid", "left")
-    counts = [(F.coalesce(F.col(c), F.lit(0)) + F.col(d)).alias(c) for c, d in
-              zip(COUNTS, ["d_publish", "d_view", "d_comment", "d_rows"])]
-    # The stored latest time stays valid unless a replaced row may have held it.
-    stale = F.col("removed_max").isNotNull() & F.col("last_time").isNotNull() & (
-        F.col("removed_max") >= F.col("last_time"))
-    updated = joined.select("uid", *counts, F.greatest("last_time", "added_max").alias("last_time"),
-                            stale.alias("_stale"))
-    recheck = updated.where("_stale AND n_rows > 0").select("uid")
-    fresh = (behavior.read().join(recheck, "uid", "left_semi")
-             .groupBy("uid").agg(F.max("behavior_time").alias("_recomputed")))
-    new_state = (updated.join(fresh, "uid", "left")
-                 .select("uid", *COUNTS,
-                         F.when(F.col("_stale"), F.col("_recomputed"))
-                          .otherwise(F.col("last_time")).alias("last_time")))
-    new_state_path = f"{scratch.rstrip('/')}/state-{uuid.uuid4().hex}"
-    new_state.write.mode("errorifexists").parquet(new_state_path)
-    new_state = spark.read.parquet(new_state_path)
-    live = new_state.where(F.col("n_rows") > 0)
-    state.merge(upserts=live, deletes=new_state.where(F.col("n_rows") <= 0).select("uid"))
-
-    dims = (latest_per_user(basic, edu, interest).where(F.col("uid").isNotNull())
-            .join(deltas.select("uid"), "uid", "left_semi"))
-    rows = (dims.join(live, "uid", "inner")
-                .select("uid", F.coalesce("degree", F.lit(-1)).cast("int").alias("degree"),
-                        "interest_name", "publish_count", "view_count", "comment_count",
-                        "last_time"))
-    gone = deltas.select("uid").join(rows.select("uid"), "uid", "left_anti")
-    return profile.merge(upserts=rows, deletes=gone)
+    waiting = _waiting(spark, touched_root)
+    users = spark.read.parquet(*[p.toString() for p in waiting]).distinct()
+    # Activity is reduced to one row per user before the join, so a hot account
+    # never reaches it row by row.
+    rows = materialize(spark, user_profile(basic, edu, interest, behavior.read())
+                       .join(users, "uid", "left_semi"), "refreshed-profiles")
+    result = profile.merge(upserts=rows, deletes=users.join(rows, "uid", "left_anti"))
+    for p in waiting:
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, REFRESHED), True).close()
+    return result
 
 
 def profile_incremental_at(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store behavior, its activity state and profile, merge the topic's
-    behavior messages, refresh incrementally and return the profile."""
-    from tidemark.plans.profile import user_profile
+    """Store behavior and its profile, merge the topic's behavior messages,
+    refresh incrementally and return the profile."""
     t = Tables(spark, tables_dir)
     root = work_dir(spark, "profile-incremental")
     behavior = behavior_table(spark, root)
     behavior.merge(upserts=t.user_behavior)
-    state = activity_state_table(spark, root)
-    state.merge(upserts=activity_state(t.user_behavior))
     profile = profile_table(spark, root)
     profile.merge(upserts=user_profile(t.user_basic, t.user_edu, t.user_interest, t.user_behavior))
-    refresh_profile(spark, behavior, state, profile, t.user_basic, t.user_edu, t.user_interest,
-                    t.ingest_messages, root + "/_staging")
+    refresh_profile(spark, behavior, profile, t.user_basic, t.user_edu, t.user_interest,
+                    t.ingest_messages, root + "/touched_users")
     return profile.read()
 
 

@@ -1,29 +1,30 @@
 """Keyed Parquet tables with upsert and delete that rewrite only the buckets
 holding touched keys.
 
-Rows are partitioned by a bucket computed from the key (``seq div N`` for
-record numbers, a hash for text keys), so an update never moves a row. A merge:
+Rows lie in buckets computed from the key (``seq div N`` for record numbers, a
+hash for text keys), so an update never moves a row. A merge:
 
 1. computes the new content of each touched bucket (old rows not replaced or
    deleted, plus the incoming winners),
-2. writes it, one file per bucket, to a staging folder inside the table
-   folder (Spark skips folders starting with ``_`` when reading the table),
-   which cuts lineage and keeps the new version safe until the commit,
-3. overwrites exactly the touched buckets (dynamic partition overwrite) and
-   empties buckets left with no rows (static partition overwrite),
-4. removes the staging folder it made.
-
-A merge interrupted after staging (for example while Spark swaps the bucket
-folders) is finished by the next merge on the table, which re-applies any
-complete staging folder not yet marked as applied. Merges are idempotent, so
-rerunning the same merge gives the same table. One writer per table is
-assumed.
+2. writes it, one file per bucket, to a new data folder beside the old ones,
+3. publishes it with one small version file, which names the data folder of
+   every bucket and is renamed into place.
+
+Readers take the newest version file. Wherever a merge stops, they see either
+the whole old table or the whole new one, and a merge that is run again gives
+the same table. One writer per table is assumed.
+
+Replaced bucket folders stay for one more merge, so reads planned before a
+merge still work after it; then the process that wrote them removes them.
+Folders left by an earlier process stay until somebody deletes them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
@@ -48,6 +49,11 @@ class KeyedTable:
     stored or incoming. Without ``rank``, incoming rows always win.
     """
 
+    # Data folders written by this process, and its bucket folders that the
+    # last merge of each table replaced.
+    _written: set[str] = set()
+    _replaced: dict[str, list[str]] = {}
+
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  keys: Sequence[str], bucket: Callable[[], Column],
                  rank: Sequence[str] | None = None):
@@ -60,191 +66,138 @@ class KeyedTable:
 
     # ---- reading -------------------------------------------------------
 
-    def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(p))
-
     def exists(self) -> bool:
-        return self._fs_exists(self.path)
-
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())])
-
-    def _read_stored(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        return self._version() > 0
 
     def read(self) -> DataFrame:
-        """The table's rows (without the bucket column)."""
-        return self._read_stored().drop(BUCKET)
+        """The table's rows."""
+        return self._rows(self.buckets().items())
+
+    def buckets(self) -> dict[int, str]:
+        """The data folder that holds each bucket of the current version."""
+        version = self._version()
+        if not version:
+            return {}
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs().open(self._hadoop_path(self._version_file(version)))
+        try:
+            folders = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return {bucket: folder for folder, held in folders.items() for bucket in held}
+
+    def _rows(self, buckets: Iterable[tuple[int, str]]) -> DataFrame:
+        paths = [self._bucket_path(folder, bucket) for bucket, folder in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     # ---- writing -------------------------------------------------------
 
+    def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> dict:
+        """Upsert ``upserts`` (rows of the table schema) and delete the keys in
+        ``deletes`` (a DataFrame holding the key columns). A key in both is
+        upserted. Returns how many buckets were written and emptied."""
+        current = self.buckets()
+        incoming = None if upserts is None else self._winners(upserts)
+        if not current:
+            if incoming is None:
+                return {"buckets": 0, "emptied": 0}
+            return self._commit(incoming, current, set())
+        # Both are used for the touched buckets and again for the new content.
+        changes = [df.persist() for df in (incoming, None if deletes is None else
+                                           deletes.select(*self.keys).distinct()) if df is not None]
+        try:
+            # At most one id per bucket of the table, like the version file.
+            touched = {row[0] for df in changes
+                       for row in df.select(self._bucket()).distinct().collect()}
+            if not touched:
+                return {"buckets": 0, "emptied": 0}
+            kept = self._rows((b, folder) for b, folder in current.items() if b in touched)
+            if deletes is not None:
+                kept = self._without(kept, changes[-1])
+            if incoming is None:
+                new = kept
+            elif self.rank is None:
+                new = self._without(kept, incoming).unionByName(incoming)
+            else:
+                new = self._winners(kept.unionByName(incoming))
+            return self._commit(new, current, touched)
+        finally:
+            for df in changes:
+                df.unpersist()
+
+    def _bucket(self) -> Column:
+        return F.coalesce(self.bucket(), F.lit(-1)).cast("bigint").alias(BUCKET)
+
     def _winners(self, incoming: DataFrame) -> DataFrame:
-        cols = [f.name for f in self.schema.fields]
+        cols = self.schema.names
         if self.rank is None:
             return incoming.dropDuplicates(self.keys).select(*cols)
-        best = F.max(F.struct(*[F.col(c) for c in self.rank], *[F.col(c).alias(f"_v_{c}")
-                                                                for c in cols]))
+        best = F.max(F.struct(*self.rank, *[F.col(c).alias(f"_v_{c}") for c in cols]))
         return (incoming.groupBy(*self.keys).agg(best.alias("_w"))
                         .select(*[F.col(f"_w._v_{c}").alias(c) for c in cols]))
 
     def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Rows whose key is not in ``keys``; NULL key parts match NULL."""
         k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in self.keys])
-        cond = None
+        cond = F.lit(True)
         for c in self.keys:
-            e = rows[c].eqNullSafe(k[f"_k_{c}"])
-            cond = e if cond is None else cond & e
+            cond = cond & rows[c].eqNullSafe(k[f"_k_{c}"])
         return rows.join(k, cond, "left_anti")
 
-    def merge(self, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> dict:
-        """Upsert ``upserts`` (rows of the table schema) and delete the keys in
-        ``deletes`` (a DataFrame holding the key columns). Returns counts."""
-        cached: list[DataFrame] = []
+    def _commit(self, rows: DataFrame, current: dict[int, str], touched: set[int]) -> dict:
+        """Write ``rows`` as the new content of the touched buckets and publish it."""
+        folder = f"data-{uuid.uuid4().hex}"
+        self._written.add(f"{self.path}/{folder}")
+        # One task per bucket, so every bucket is one file.
+        (rows.select("*", self._bucket()).repartition(BUCKET)
+             .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{folder}"))
+        names = [s.getPath().getName() for s in
+                 self._fs().listStatus(self._hadoop_path(f"{self.path}/{folder}"))]
+        written = {int(n.removeprefix(BUCKET + "=")) for n in names if n.startswith(BUCKET + "=")}
+        self._publish({b: f for b, f in current.items() if b not in touched} | dict.fromkeys(written, folder))
+        self._clean([(b, current[b]) for b in touched if b in current])
+        return {"buckets": len(written), "emptied": len(current.keys() & touched - written)}
+
+    def _publish(self, buckets: dict[int, str]) -> None:
+        folders = defaultdict(list)
+        for bucket, folder in sorted(buckets.items()):
+            folders[folder].append(bucket)
+        target = self._version_file(self._version() + 1)
+        draft = f"{self.path}/_versions/.{uuid.uuid4().hex}"
+        out = self._fs().create(self._hadoop_path(draft), False)
         try:
-            return self._merge(upserts, deletes, cached)
+            out.write(bytearray(json.dumps(folders).encode("utf-8")))
         finally:
-            for df in cached:
-                df.unpersist()
+            out.close()
+        if not self._fs().rename(self._hadoop_path(draft), self._hadoop_path(target)):
+            raise RuntimeError(f"can't publish {target}; does another writer use this table?")
 
-    def _merge(self, upserts: DataFrame | None, deletes: DataFrame | None,
-               cached: list[DataFrame]) -> dict:
-        cols = [f.name for f in self.schema.fields]
-        parts = []
-        up = None
-        if upserts is not None:
-            # Used for the touched buckets and again for the new content.
-            up = self._winners(upserts.select(*cols)).withColumn(BUCKET, self.bucket()).persist()
-            cached.append(up)
-            parts.append(up.select(BUCKET))
-        if deletes is not None:
-            dl = deletes.select(*self.keys).distinct().withColumn(BUCKET, self.bucket())
-            parts.append(dl.select(BUCKET))
-        if not parts:
-            return {"buckets": 0}
-        self.recover()
-        if upserts is not None and not self.exists():
-            # First write: there is no previous version to protect, so the
-            # rows go straight to the table (Spark's commit protocol makes
-            # the write all-or-nothing).
-            (up.select(*cols, BUCKET).repartition(BUCKET)
-               .write.mode("errorifexists").partitionBy(BUCKET).parquet(self.path))
-            return {"buckets": None, "emptied": 0}
-        touched_df = parts[0]
-        for p in parts[1:]:
-            touched_df = touched_df.unionByName(p)
-        # The touched bucket ids are a small summary (at most one per bucket
-        # of the table); they drive static partition pruning of the old rows.
-        touched = sorted(r[0] for r in touched_df.distinct().collect())
-        if not touched:
-            return {"buckets": 0}
-        old = self._read_stored().where(F.col(BUCKET).isin(touched))
-        kept = old
-        if deletes is not None:
-            kept = self._without(kept, dl)
-        if upserts is not None:
-            if self.rank is None:
-                kept = self._without(kept, up)
-                new = kept.select(*cols, BUCKET).unionByName(up.select(*cols, BUCKET))
-            else:
-                both = kept.select(*cols).unionByName(up.select(*cols))
-                new = self._winners(both).withColumn(BUCKET, self.bucket())
-        else:
-            new = kept
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        # One task per bucket, so every bucket is rewritten as one file
-        # instead of one file per task and bucket. The buckets that still
-        # hold rows are those with a staged folder.
-        (new.select(*cols, BUCKET).repartition(BUCKET)
-            .write.mode("errorifexists").partitionBy(BUCKET).parquet(staging))
-        present = self._staged_buckets(staging)
-        emptied = [b for b in touched if b not in present]
-        self._write_text(f"{staging}/_EMPTIED", ",".join(str(b) for b in emptied))
-        n_emptied = self._apply(staging, bool(present), emptied)
-        self._remove_own(staging)
-        return {"buckets": len(touched), "emptied": n_emptied}
-
-    def _staged_buckets(self, staging: str) -> set[int]:
-        names = [s.getPath().getName() for s in
-                 self._fs().listStatus(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging))]
-        return {int(n.removeprefix(BUCKET + "=")) for n in names if n.startswith(BUCKET + "=")}
-
-    def _apply(self, staging: str, has_rows: bool, emptied: list[int]) -> int:
-        """Swap the staged buckets into the table and mark the staging applied."""
-        if has_rows:
-            staged = self.spark.read.schema(self._stored_schema()).parquet(staging)
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy(BUCKET).parquet(self.path))
-        gone = [b for b in emptied if self._fs_exists(f"{self.path}/{BUCKET}={b}")]
-        if gone:
-            self._empty_buckets(gone)
-        self._write_text(f"{staging}/_APPLIED", "")
-        return len(gone)
-
-    def recover(self) -> int:
-        """Finish merges that were staged completely but not marked applied.
-        Returns how many were re-applied."""
-        fs, jvm = self._fs(), self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_staging")
-        if not fs.exists(root):
-            return 0
-        n = 0
-        for st in fs.listStatus(root):
-            d = st.getPath().toString()
-            if (fs.exists(jvm.org.apache.hadoop.fs.Path(d + "/_EMPTIED"))
-                    and not fs.exists(jvm.org.apache.hadoop.fs.Path(d + "/_APPLIED"))):
-                text = self._read_text(d + "/_EMPTIED")
-                emptied = [int(x) for x in text.split(",") if x]
-                has_rows = any(s.getPath().getName().startswith(BUCKET + "=")
-                               for s in fs.listStatus(st.getPath()))
-                self._apply(d, has_rows, emptied)
-                n += 1
-        return n
+    def _clean(self, replaced: list[tuple[int, str]]) -> None:
+        for path in self._replaced.pop(self.path, []):
+            self._fs().delete(self._hadoop_path(path), True)
+        self._replaced[self.path] = [self._bucket_path(folder, bucket) for bucket, folder in replaced
+                                     if f"{self.path}/{folder}" in self._written]
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        return jvm.org.apache.hadoop.fs.Path(self.path).getFileSystem(
-            self.spark.sparkContext._jsc.hadoopConfiguration())
+    # ---- files ---------------------------------------------------------
 
-    def _write_text(self, path: str, text: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        out = self._fs().create(jvm.org.apache.hadoop.fs.Path(path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
+    def _version(self) -> int:
+        """The number of the newest version file; 0 before the first merge."""
+        folder = self._hadoop_path(f"{self.path}/_versions")
+        if not self._fs().exists(folder):
+            return 0
+        names = [s.getPath().getName() for s in self._fs().listStatus(folder)]
+        return max((int(n) for n in names if n.isdigit()), default=0)
 
-    def _read_text(self, path: str) -> str:
-        jvm = self.spark.sparkContext._jvm
-        stream = self._fs().open(jvm.org.apache.hadoop.fs.Path(path))
-        try:
-            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}"
 
-    def _empty_buckets(self, buckets: list[int]) -> None:
-        """Static partition overwrite with no rows empties a bucket."""
-        name = f"tidemark_keyed_{uuid.uuid4().hex[:12]}"
-        view = f"{name}_none"
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        self.spark.createDataFrame([], self.schema).createOrReplaceTempView(view)
-        self.spark.sql(f"CREATE TABLE {name} ({ddl}, `{BUCKET}` BIGINT) USING parquet "
-                       f"PARTITIONED BY (`{BUCKET}`) LOCATION '{self.path}'")
-        try:
-            cols = ", ".join(f"`{f.name}`" for f in self.schema.fields)
-            for b in buckets:
-                self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{BUCKET}`={b}) "
-                               f"SELECT {cols} FROM {view}")
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.dropTempView(view)
+    def _bucket_path(self, folder: str, bucket: int) -> str:
+        return f"{self.path}/{folder}/{BUCKET}={bucket}"
 
-    def _remove_own(self, staging: str) -> None:
-        """Remove the staging folder this merge created."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(staging)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    def _hadoop_path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _fs(self):
+        return self._hadoop_path(self.path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
