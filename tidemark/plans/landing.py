@@ -58,10 +58,10 @@ def write_messages(messages: DataFrame, path: str | None = None, topic: str | No
                    .select("file_path", "seq", F.encode("key", "UTF-8").alias("key"),
                            F.encode("value", "UTF-8").alias("value")))
     if topic is not None:
-        w = out.select("key", "value").write.format("kafka").option("topic", topic)
-        for k, v in (kafka_options or {}).items():
-            w = w.option(k, v)
-        w.save()
+        # Markers are sent once all lines have arrived.
+        for part in (F.col("seq").isNotNull(), F.col("seq").isNull()):
+            (out.where(part).select("key", "value").write.format("kafka").option("topic", topic)
+                .options(**(kafka_options or {})).save())
     else:
         out.write.mode("errorifexists").parquet(path)
 
@@ -78,6 +78,15 @@ def published_counts(messages: DataFrame) -> DataFrame:
     return messages.groupBy("file_path").agg(F.count(F.lit(1)).cast("bigint").alias("n_messages"))
 
 
+def publish_job(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Publish landing lines to the message folder ``out_dir/messages``; write
+    the messages per file, as stored, to ``out_dir/published`` and return them."""
+    spark = raw.sparkSession
+    write_messages(publish_messages(raw), path=f"{out_dir}/messages")
+    published_counts(read_messages(spark, f"{out_dir}/messages")).write.parquet(f"{out_dir}/published")
+    return spark.read.parquet(f"{out_dir}/published")
+
+
 # ---- reference SQL (DuckDB) ----------------------------------------------
 
 _TAG_SQL = "CASE " + " ".join(
@@ -156,6 +165,6 @@ def change_batches_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_messages_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the landing lines to a message folder and return what was written."""
-    path = work_dir(spark, "messages")
-    write_messages(publish_messages(Tables(spark, tables_dir).raw_lines), path=path)
-    return read_messages(spark, path)
+    root = work_dir(spark, "messages")
+    publish_job(Tables(spark, tables_dir).raw_lines, root)
+    return read_messages(spark, root + "/messages")

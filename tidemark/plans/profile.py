@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.catalog import Tables
+from tidemark.catalog import Tables, work_dir
 from tidemark.functions import nonempty, user_key
 from tidemark.operators.latest import latest_struct
 from tidemark.plans.sql_common import sql_user_key as _sql_key
@@ -336,6 +336,14 @@ def user_profile_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_profile(t.user_basic, t.user_edu, t.user_interest, t.user_behavior)
 
 
+def stored_user_profile_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the profile job and return the profile table that it wrote."""
+    t = Tables(spark, tables_dir)
+    root = work_dir(spark, "profile")
+    profile_job(t.user_basic, t.user_edu, t.user_interest, t.user_behavior, root)
+    return spark.read.parquet(f"{root}/user_profile")
+
+
 def null_audit_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return null_audit(t.user_basic, t.user_edu, t.user_interest)
