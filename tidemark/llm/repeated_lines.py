@@ -80,7 +80,9 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     intervals = materialize(spark, intervals, "line-intervals")
     same = ["n_lines", "rank", "next_rank"]
     first = intervals.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
-    return (intervals.join(first.where("n > 1"), same).where(F.struct("doc_id", "line") > F.col("first"))
+    # Read back from a table, so that the join can split a frequent run over tasks.
+    first = materialize(spark, first.where("n > 1").drop("n"), "first-runs")
+    return (intervals.join(first, same).where(F.struct("doc_id", "line") > F.col("first"))
             .select("doc_id", "line", "n_lines"))
 
 
