@@ -29,7 +29,8 @@ _CHUNK = 2048
 
 def letters_only(text: Column) -> Column:
     """Lower-case letters, with one space for every run of anything else."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    return F.when(words.rlike(r"\p{L}"), words).otherwise(F.when(text.isNotNull(), ""))
 
 
 def fit_dictionaries(training: DataFrame, docs_per_language: int = 250, chars_per_doc: int = 400,

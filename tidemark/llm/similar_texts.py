@@ -131,7 +131,9 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     of ``edges`` (a, b with a > b) but the components' own smallest ones.
 
     Neighbours are hooked to the smallest one in turn from above and from below
-    until nothing changes, which takes a logarithmic number of steps."""
+    until nothing changes, which takes a logarithmic number of steps. The smallest
+    neighbours are written before they are joined, so that the join can split a
+    node with very many neighbours over tasks."""
     edges = materialize(spark, edges.distinct(), "edges")
     state = None
     while True:
@@ -140,9 +142,11 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("smallest"))
         state = new
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        low = materialize(spark, both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")),
+                          "smallest-neighbours")
         down = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        low = down.groupBy("a").agg(F.min("b").alias("m"))
+        down = materialize(spark, down, "edges-down")
+        low = materialize(spark, down.groupBy("a").agg(F.min("b").alias("m")), "smallest-neighbours")
         hooked = (down.join(low, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                   .unionByName(low.select("a", F.col("m").alias("b"))))
         edges = materialize(spark, hooked.distinct(), "edges")
@@ -215,7 +219,8 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("rep"), F.any_value("bands").alias("bands")).where("rep IS NOT NULL"), "equal-texts")
     keyed = groups.select("rep", F.posexplode("bands").alias("band", "key"))
     crowded = keyed.groupBy("band", "key").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a < b")
-    members = materialize(spark, keyed.join(crowded.select("band", "key"), ["band", "key"]), "text-buckets")
+    crowded = materialize(spark, crowded.select("band", "key"), "crowded-buckets")
+    members = materialize(spark, keyed.join(crowded, ["band", "key"]), "text-buckets")
     wanted = materialize(spark, members.select(F.col("rep").alias("doc_id")).distinct(), "similar-candidates")
     sets = materialize(spark, texts.join(wanted, "doc_id").mapInArrow(_sets, "rep long, shingles array<long>"),
                        "shingle-sets")
