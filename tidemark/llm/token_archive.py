@@ -52,7 +52,7 @@ PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Most pieces are a word and perhaps punctuation, which are split between the
 # two; these skip the tokenizer's splitting and go straight to its merges.
 _WORD = re.compile("( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@[-`{-~]*)")
-_KNOWN_PIECES = 1_000_000
+_KNOWN_PIECES = 100_000
 _LONG_PIECE = 40
 
 MANIFEST = "shard int, path string, n_docs long, n_tokens long"
@@ -67,17 +67,21 @@ def _byte_letters() -> dict[int, str]:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of short pieces."""
+    """Encodes texts piece by piece and remembers the ids of short pieces.
+
+    Once ``_KNOWN_PIECES`` are known they become the older ones, of which only
+    those met again are kept, so memory stays bounded and common pieces stay."""
 
     def __init__(self, tokenizer_path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._letters = _byte_letters()
 
     def _merge(self, word: str) -> bytes:
-        ids = self._known.get(word)
+        ids = self._known.get(word) or self._older.get(word)
         if ids is None:
             tokens = self._tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self._letters))
             ids = self._known[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
@@ -86,10 +90,13 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         pieces = [PIECE.findall(t or "") for t in texts]
-        known = self._known
-        if len(known) > _KNOWN_PIECES:
-            known.clear()
-        new = list(set().union(*pieces).difference(known))
+        if len(self._known) > _KNOWN_PIECES:
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
+        new = set().union(*pieces).difference(known)
+        again = new.intersection(older)
+        known.update((piece, older[piece]) for piece in again)
+        new = list(new - again)
         other = []
         for piece in new:
             word = _WORD.fullmatch(piece)
