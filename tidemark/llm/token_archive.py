@@ -52,7 +52,7 @@ PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Most pieces are a word and perhaps punctuation, which are split between the
 # two; these skip the tokenizer's splitting and go straight to its merges.
 _WORD = re.compile("( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@[-`{-~]*)")
-_KNOWN_PIECES = 100_000
+_KNOWN_PIECES = 200_000
 _LONG_PIECE = 40
 
 MANIFEST = "shard int, path string, n_docs long, n_tokens long"
@@ -80,6 +80,10 @@ class PieceEncoder:
         self._older: dict[str, bytes] = {}
         self._letters = _byte_letters()
 
+    def forget_older(self) -> None:
+        """Frees the older pieces, for work that follows in the same process."""
+        self._older = {}
+
     def _merge(self, word: str) -> bytes:
         ids = self._known.get(word) or self._older.get(word)
         if ids is None:
@@ -192,6 +196,7 @@ def write_archive(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         if writer is not None:
             writer.finish()
             stream.close()
+            _encoder(tokenizer_path).forget_older()
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([TaskContext.get().partitionId()], pa.int32()), "path": [path],
                 "n_docs": [n_docs], "n_tokens": [n_bytes // 4]})
