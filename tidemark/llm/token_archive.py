@@ -52,7 +52,7 @@ PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Most pieces are a word and perhaps punctuation, which are split between the
 # two; these skip the tokenizer's splitting and go straight to its merges.
 _WORD = re.compile("( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@[-`{-~]*)")
-_KNOWN_PIECES = 200_000
+_KNOWN_PIECES = 400_000
 _LONG_PIECE = 40
 
 MANIFEST = "shard int, path string, n_docs long, n_tokens long"
