@@ -68,8 +68,26 @@ def test_repeated_runs_are_deleted_after_their_first_copy(spark):
         [(1, f"one\n{notice}\nend"), (2, f"{notice}\n\nnew words"), (3, "one\nend"), (4, None), (5, ""),
          (None, notice), (6, f"a b c d e f\na b c d e f\n{notice}")], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_deleted) for r in repeated_lines.drop_repeated_lines(docs).collect()}
-    assert got == {1: (f"one\n{notice}\nend", 0), 2: ("are reserved\n\nnew words", 1), 3: ("one\nend", 0), 4: (None, 0),
-                   5: ("", 0), None: (notice, 0), 6: ("a b c d e f\nare reserved", 2)}
+    assert got == {1: (f"one\n{notice}\nend", 0), 2: ("\nnew words", 2), 3: ("one\nend", 0), 4: (None, 0),
+                   5: ("", 0), None: (notice, 0), 6: ("a b c d e f", 3)}
+
+
+def test_repeats_are_deleted_to_their_last_line(spark):
+    rng = random.Random(4)
+    lines = ["x", "y z", "a b c", "d e f g", "one two three four five six"]
+    docs = [[rng.choice(lines) for _ in range(rng.randrange(1, 9))] for _ in range(40)]
+    seen, expected = set(), {}
+    for i, doc in enumerate(docs):
+        copies = set()
+        for k in range(len(doc)):
+            for end in range(k + 1, len(doc) + 1):
+                run = tuple(doc[k:end])
+                if len(" ".join(run).split()) >= 5:
+                    copies |= set(range(k, end)) if run in seen else set()
+                    seen.add(run)
+        expected[i] = ("\n".join(line for k, line in enumerate(doc) if k not in copies), len(copies))
+    table = spark.createDataFrame([(i, "\n".join(doc)) for i, doc in enumerate(docs)], "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.n_deleted) for r in repeated_lines.drop_repeated_lines(table).collect()} == expected
 
 
 def test_leaks_with_few_edits_are_found(spark):

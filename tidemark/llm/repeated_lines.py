@@ -7,9 +7,10 @@ same run are neighbours in this order and form an interval with that common
 prefix; the first one in the corpus stays, and the run is deleted at all others.
 
 A run counts from ``least_words`` words on, so that short lines that recur by
-chance stay. Longer repeats are covered by overlapping runs of that length, so
-sorting ends once prefixes are that long. Lines that occur once can't be part
-of a repeat and leave the sort early.
+chance stay. Of each line, the shortest run that begins there and the shortest
+that ends there are compared. Together they cover every longer repeat from its
+first to its last line, so sorting ends once prefixes are that long. Lines that
+occur once can't be part of a repeat and leave the sort early.
 
 Blank lines have no words: they are skipped in runs and never deleted. Null
 text stays null. Rows that share an id count as one document, and a row without
@@ -48,28 +49,35 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, 1000):
-                out = [[], [], [], []]
+                out, sizes = [[], [], [], []], []
                 for doc_id, text in zip(batch.column(0)[k:k + 1000].to_pylist(), batch.column(1)[k:k + 1000].to_pylist()):
                     full = [(line, n) for line in text.split("\n") if (n := len(line.split()))]
                     total = np.cumsum([0] + [n for _, n in full])
+                    place = np.arange(len(full))
                     ends = np.searchsorted(total, total[:-1] + least_words)
+                    starts = np.searchsorted(total, total[1:] - least_words, side="right") - 1
+                    # Where too few words follow or precede a line, it has no such run.
+                    runs = np.unique(np.concatenate([
+                        np.column_stack([place, ends - place])[ends < len(total)],
+                        np.column_stack([starts, place + 1 - starts])[starts >= 0]]) @ [least_words + 1, 1])
                     out[0] += [doc_id] * len(full)
                     out[1] += range(len(full))
-                    # 0: too few words are left for a run to begin here.
-                    out[2] += np.where(ends < len(total), ends - np.arange(len(full)), 0).tolist()
-                    out[3] += [xxhash.xxh3_128_digest(line.encode()) for line, _ in full]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
-                    names=["doc_id", "line", "n_lines", "content"])
+                    out[2] += [xxhash.xxh3_128_digest(line.encode()) for line, _ in full]
+                    out[3] += (runs % (least_words + 1)).tolist()
+                    sizes += np.bincount(runs // (least_words + 1), minlength=len(full)).tolist()
+                columns = [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int32(), pa.binary(), pa.int32()))]
+                columns[3] = pa.ListArray.from_arrays(pa.array(np.cumsum([0] + sizes), pa.int32()), columns[3])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "content", "runs"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    suffixes = texts.mapInArrow(lines, "doc_id long, line int, n_lines int, content binary")
+    suffixes = texts.mapInArrow(lines, "doc_id long, line int, content binary, runs array<int>")
     suffixes = _ranked(spark, suffixes, ["content"])
     intervals, length = None, 1
     while length <= least_words:
         ahead = suffixes.select("doc_id", F.col("line").alias("next_line"), F.col("rank").alias("next_rank"))
         # A run of 1 to 2 times this length is two overlapping prefixes.
-        done = suffixes.where(F.col("n_lines").between(length, 2 * length - 1)).withColumn(
+        done = suffixes.select("doc_id", "line", "rank", F.explode("runs").alias("n_lines")).where(
+            F.col("n_lines").between(length, 2 * length - 1)).withColumn(
             "next_line", F.col("line") + F.col("n_lines") - length)
         done = done.join(ahead, ["doc_id", "next_line"]).select("doc_id", "line", "n_lines", "rank", "next_rank")
         intervals = done if intervals is None else intervals.unionByName(done)
