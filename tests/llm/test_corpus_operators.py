@@ -109,6 +109,17 @@ def test_leaks_with_few_edits_are_found(spark):
     assert benchmark_leaks.find_leaks(docs, bench.where("item_id > 90")).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    question = "春天的河水为什么比冬天的河水流得更快一些？"
+    docs = spark.createDataFrame(
+        [(1, "He said: name the capital now"), (2, "name a capital"), (3, f"前言。{question}后来下雨了。"),
+         (4, "前言。" + question.replace("冬", "秋") + "后来"), (5, "河水"), (6, "Capital")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Name the capital"), (2, question), (3, "capital"), (4, "下雨"), (5, " ")],
+                                  "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits) for r in benchmark_leaks.find_leaks(docs, bench).collect()}
+    assert got == {(1, 1, 0), (1, 3, 0), (2, 3, 0), (6, 3, 0), (3, 2, 0), (3, 4, 0), (4, 2, 1)}
+
+
 def test_mixture_reaches_its_weights_and_is_repeatable(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"), F.lit(0).alias("copies"),

@@ -1,6 +1,7 @@
 """Benchmark passages in documents, by embedded windows and edit distance.
 
-Texts are sequences of lower-case words. A benchmark item counts as found where
+Texts are sequences of lower-case words; in scripts that don't put spaces between
+words, each character counts as one. A benchmark item counts as found where
 a passage can be turned into it with edits of at most a quarter of its words.
 With so few edits, some run of two or three consecutive words must stay whole,
 so item-sized windows are taken wherever a document has such a run at its place
@@ -10,12 +11,13 @@ edit distance to Hamming distance. Samples of a few embedded positions serve as
 keys; a window that shares any key with its item, over repeated walks and many
 samples, is verified by exact edit distance.
 
-Null and empty texts contain nothing. Items of under five words are too short to
-tell from chance and are not searched. Repeated rows are each reported.
+Null and empty texts contain nothing. Items of under five words are found only
+where a text has exactly these words in a row. Repeated rows are each reported.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +31,19 @@ LEAST_WORDS = 5
 ITEM_BLOCK = 10_000
 WALKS, SAMPLES, SAMPLE_SIZE = 4, 24, 2
 _PRIME = np.int64((1 << 31) - 1)
+# Thai to Myanmar, Khmer, Tai scripts, and Chinese and Japanese with their punctuation.
+_UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u2e80-\u2fdf\u3001-\u312f\u31a0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\ua9e0-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff]")
+
+
+def split_words(text: str | None) -> list[str]:
+    text = (text or "").lower()
+    return (text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)).split()
 
 
 def edits_allowed(n_words: int) -> int:
-    return n_words // 4
+    return n_words // 4 if n_words >= LEAST_WORDS else 0
 
 
 def _run_length(n_words: int) -> int:
@@ -82,8 +93,7 @@ class ItemIndex:
     """Items of one block as word numbers, their runs and their keys."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        words = [(i, (t or "").lower().split()) for i, t in items]
-        words = [(i, w) for i, w in words if len(w) >= LEAST_WORDS]
+        words = [(i, w) for i, t in items if (w := split_words(t))]
         self.ids = [i for i, _ in words]
         self.number = {w: n for n, w in enumerate(sorted({w for _, ws in words for w in ws}), 1)}
         self.items = [np.array([self.number[w] for w in ws], dtype=np.int64) for _, ws in words]
@@ -91,16 +101,19 @@ class ItemIndex:
         longest = int(self.lengths.max(initial=1))
         # -1 ends each sequence; 0 stands for every word that no item has.
         padded = np.full((len(self.items), longest + 1), -1, dtype=np.int64)
-        runs = {2: [], 3: []}
+        # By size, and whether the run is a whole short item.
+        runs = {(2, False): [], (3, False): []} | {(size, True): [] for size in range(1, LEAST_WORDS)}
         for k, item in enumerate(self.items):
             padded[k, :len(item)] = item
-            size = _run_length(len(item))
+            whole = len(item) < LEAST_WORDS
+            size = len(item) if whole else _run_length(len(item))
             key = self.run_keys(item, size)
-            runs[size].append(np.column_stack([key, np.full(len(key), k), np.arange(len(key))]))
+            runs[size, whole].append(np.column_stack([key, np.full(len(key), k), np.arange(len(key))]))
         self.runs = {}
-        for size, parts in runs.items():
+        self.padded = padded
+        for kind, parts in runs.items():
             table = np.concatenate(parts) if parts else np.zeros((0, 3), dtype=np.int64)
-            self.runs[size] = table[np.argsort(table[:, 0], kind="stable")]
+            self.runs[kind] = table[np.argsort(table[:, 0], kind="stable")]
         self.walks = [Walk(seed, longest) for seed in range(WALKS)]
         self.keys = [w.keys(padded, self.lengths) for w in self.walks] if self.items else []
         self.longest = longest
@@ -119,11 +132,11 @@ class ItemIndex:
         """(text, item, edits) for the best passage of every item found."""
         get, sequences = self.number.get, []
         for t in texts:
-            sequences.append(np.array([get(w, 0) for w in (t or "").lower().split()] + [-1], dtype=np.int64))
+            sequences.append(np.array([get(w, 0) for w in split_words(t)] + [-1], dtype=np.int64))
         words = np.concatenate(sequences)
         first = np.concatenate([[0], np.cumsum([len(s) for s in sequences])])
-        windows = []
-        for size, table in self.runs.items():
+        windows, best = [], {}
+        for (size, whole), table in self.runs.items():
             if not len(table):
                 continue
             key = self.run_keys(words, size)
@@ -132,10 +145,14 @@ class ItemIndex:
             count = high - low
             at, low, count = at[count > 0], low[count > 0], count[count > 0]
             entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            windows.append(np.column_stack([np.repeat(at, count) - table[entry, 2], table[entry, 1],
-                                            np.searchsorted(first, np.repeat(at, count), side="right") - 1]))
+            at = np.repeat(at, count)
+            item, text = table[entry, 1], np.searchsorted(first, at, side="right") - 1
+            if whole:
+                same = (words[at[:, None] + np.arange(size)] == self.padded[item, :size]).all(axis=1)
+                best |= dict.fromkeys(zip(text[same].tolist(), item[same].tolist()), 0)
+            else:
+                windows.append(np.column_stack([at - table[entry, 2], item, text]))
         windows = np.unique(np.concatenate(windows), axis=0) if windows else np.zeros((0, 3), dtype=np.int64)
-        best: dict[tuple[int, int], int] = {}
         for k in range(0, len(windows), 20_000):
             for start, item, text in self._alike(words, first, windows[k:k + 20_000]).tolist():
                 known, n = best.get((text, item)), len(self.items[item])
