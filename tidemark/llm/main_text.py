@@ -2,7 +2,11 @@
 
 A page's elements form a tree. Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts, styles and reader comments are recognized by element
-name, role, class or id and take no part. Every other element gets a density:
+name, role, class or id and take no part. A form, role, class or id doesn't
+exclude an element that holds most of the page's text or an article or main
+element, since page wrappers have such names too; there, density decides. An
+article that is itself named so, such as a reader comment, doesn't count for
+this. Every element that takes part gets a density:
 characters per tag, adjusted by the share of characters and tags in links. The
 element whose children have the largest sum of densities is the core of the
 text; the smallest density on the path from it up to the body is the threshold
@@ -35,7 +39,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split())
-SKIPPED = frozenset("head nav footer aside form button select menu dialog object canvas".split())
+SKIPPED = frozenset("head nav footer aside button select menu dialog object canvas".split())
 SKIPPED_HINTS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo "
@@ -52,6 +56,7 @@ class _Tree:
 
     def __init__(self, page: str):
         self.parent, self.name, self.skipped = [-1], ["html"], [False]
+        self._named = [False]  # by a form, role, class or id that often marks other parts than the text
         self.blocks: list[tuple[int, str]] = []
         self._open, self._text, self._text_node = [0], [], 0
         end = 0
@@ -72,6 +77,7 @@ class _Tree:
         if end < len(page):
             self._add_text(page[end:])
         self._end_block()
+        self._skip_named()
 
     def _add_text(self, text: str) -> None:
         if not self._text:
@@ -86,6 +92,22 @@ class _Tree:
             self.blocks.append((self._text_node, text))
         self._text = []
 
+    def _skip_named(self) -> None:
+        """Skips named elements, except around most of the text or an article."""
+        n = len(self.parent)
+        chars = [0] * n
+        for k, text in self.blocks:
+            chars[k] += len(text)
+        article = [name in ("article", "main") and not named for name, named in zip(self.name, self._named)]
+        for k in range(n - 1, 0, -1):
+            if not self.skipped[k]:
+                chars[self.parent[k]] += chars[k]
+                article[self.parent[k]] |= article[k]
+        for k in range(1, n):
+            named = self._named[k] and self.name[k] not in ("article", "main")
+            self.skipped[k] |= self.skipped[self.parent[k]] or (named and not article[k] and 2 * chars[k] <= chars[0])
+        self.blocks = [(k, text) for k, text in self.blocks if not self.skipped[k]]
+
     def _close(self, names: set[str], scopes: set[str]) -> None:
         for k in range(len(self._open) - 1, 0, -1):
             name = self.name[self._open[k]]
@@ -104,15 +126,17 @@ class _Tree:
         skipped = self.skipped[parent] or name in SKIPPED
         if name == "header" and not skipped:
             skipped = not any(self.name[k] in ("article", "main") for k in self._open)
-        if not skipped and attributes and name not in ("html", "body", "article", "main"):
+        named = name == "form"
+        if not skipped and attributes and name not in ("html", "body"):
             for m in _HINTS.finditer(attributes):
                 words = re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())
-                skipped = skipped or not SKIPPED_HINTS.isdisjoint(words)
-        if name not in BLOCKS and name != "a" and skipped == self.skipped[parent]:
+                named = named or not SKIPPED_HINTS.isdisjoint(words)
+        if name not in BLOCKS and name != "a" and skipped == self.skipped[parent] and not named:
             return  # phrases, such as bold words, belong to the block around them
         self.parent.append(parent)
         self.name.append(name)
         self.skipped.append(skipped)
+        self._named.append(named)
         if name not in VOID:
             self._open.append(len(self.parent) - 1)
 
