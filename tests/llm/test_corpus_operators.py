@@ -120,6 +120,16 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     assert got == {(1, 1, 0), (1, 3, 0), (2, 3, 0), (6, 3, 0), (3, 2, 0), (3, 4, 0), (4, 2, 1)}
 
 
+def test_items_are_dealt_to_blocks_without_a_global_order(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "ITEM_BLOCK", 10)
+    bench = spark.range(95).select(F.col("id").alias("item_id"), F.concat(F.lit("item number "), "id").alias("text"))
+    dealt, n_blocks = benchmark_leaks.in_blocks(bench)
+    assert n_blocks == 10 and "Window" not in dealt._jdf.queryExecution().toString()
+    docs = bench.select(F.col("item_id").alias("doc_id"), "text")
+    got = sorted((r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, bench).collect())
+    assert got == [(i, i) for i in range(95)]
+
+
 def test_mixture_reaches_its_weights_and_is_repeatable(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"), F.lit(0).alias("copies"),

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.catalog import materialize, table_path
@@ -179,6 +179,14 @@ class ItemIndex:
         return windows[found]
 
 
+def in_blocks(items: DataFrame) -> tuple[DataFrame, int]:
+    """Items with a ``block`` of about ``ITEM_BLOCK`` rows, and the number of
+    blocks. Hashes deal the items out, so no task has to see them all."""
+    n_blocks = -(-items.count() // ITEM_BLOCK)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, n_blocks)))
+    return items.select(F.col("item_id").cast("long"), "text", block.alias("block")), n_blocks
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``edits`` and ``similarity`` (1 less edits per
     item word) for every item found in a document.
@@ -187,13 +195,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     so that any number of them takes bounded memory."""
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    numbered = items.select(F.col("item_id").cast("long"), "text").withColumn(
-        "block", F.floor((F.row_number().over(Window.orderBy("item_id", "text")) - 1) / ITEM_BLOCK))
-    numbered = materialize(spark, numbered, "benchmark-items")
+    dealt, n_blocks = in_blocks(items)
+    dealt = materialize(spark, dealt, "benchmark-items")
     schema = "doc_id long, item_id long, edits long, similarity double"
     found = spark.createDataFrame([], schema)
-    for block in range(-(-numbered.count() // ITEM_BLOCK)):
-        rows = [(r["item_id"], r["text"]) for r in numbered.where(F.col("block") == block).collect()]
+    for block in range(n_blocks):
+        rows = [(r["item_id"], r["text"]) for r in dealt.where(F.col("block") == block).collect()]
         shared = spark.sparkContext.broadcast(rows)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
