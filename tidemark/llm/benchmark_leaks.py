@@ -9,7 +9,9 @@ in the item. The CGK random walk embeds windows and items: it reads a sequence
 word by word and moves on, or stays, as random bits of the word say, which maps
 edit distance to Hamming distance. Samples of a few embedded positions serve as
 keys; a window that shares any key with its item, over repeated walks and many
-samples, is verified by exact edit distance.
+samples, is verified by exact edit distance. Samples beyond the end of both
+sequences agree too, so nearly every window is verified; leaving them out would
+lose passages with many edits.
 
 Null and empty texts contain nothing. Items of under five words are found only
 where a text has exactly these words in a row. Repeated rows are each reported.
