@@ -38,11 +38,15 @@ def fit_dictionaries(training: DataFrame, docs_per_language: int = 250, chars_pe
     """Raw dictionary content per language, larger languages first.
 
     The fit is on a bounded sample: of each language the ``docs_per_language``
-    rows with the smallest hashed ids, and ``chars_per_doc`` of each."""
+    rows with the smallest hashed ids, and ``chars_per_doc`` of each, from a place
+    anywhere in the text that another hash of the id chooses."""
     rows = training.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "excerpt")
-    sample = (rows.select("doc_id", "lang", letters_only(F.substring("text", 1, 2 * chars_per_doc)).alias("excerpt"))
+    places = F.greatest(F.length("text") - 2 * chars_per_doc, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), places).cast("int") + 1
+    excerpt = letters_only(F.substring("text", start, F.lit(2 * chars_per_doc)))
+    sample = (rows.select("doc_id", "lang", excerpt.alias("excerpt"))
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
               .select("lang", "place", F.substring("excerpt", 1, chars_per_doc).alias("excerpt")).collect())
     content: dict[str, list[str]] = {}
