@@ -23,17 +23,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, chain).where(~F.col("toxicity.toxic")).select("doc.*")
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a ``row_key`` of their own, since ids can be missing or
+    repeated, and their texts with that key as id. Written, so that keys stay."""
+    rows = materialize(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
+    return rows, rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts."""
-    copies = similar_texts.similar_texts(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(materialize(spark, copies, "similar-copies"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of similar texts, the one with the smallest id."""
+    rows, texts = _numbered(spark, docs)
+    groups = similar_texts.similar_texts(texts).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = (groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id")
+            .agg(F.min(order).alias("first")).select("first.row_key"))
+    return rows.join(materialize(spark, kept, "kept-documents"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
-    leaks = benchmark_leaks.find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    leaked = materialize(spark, leaks.select("doc_id").distinct(), "leaked-documents")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    rows, texts = _numbered(spark, docs)
+    leaks = benchmark_leaks.find_leaks(texts, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    leaked = materialize(spark, leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaked-documents")
+    return rows.join(leaked, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
