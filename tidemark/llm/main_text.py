@@ -2,8 +2,9 @@
 
 A page's elements form a tree. Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts, styles and reader comments are recognized by element
-name, role, class or id and take no part. A form, role, class or id doesn't
-exclude an element that holds most of the page's text or an article or main
+name, role, class or id and take no part. Headings, paragraphs and other text
+elements are never judged by such names, and inside an article ids don't count. A
+form, role, class or id doesn't exclude an element that holds most of the page's text or an article or main
 element, since page wrappers have such names too; there, density decides. An
 article that is itself named so, such as a reader comment, doesn't count for
 this. Every element that takes part gets a density:
@@ -29,10 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.catalog import table_path
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
-_HINTS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_TAG = re.compile(r"<(?:(!--)|[!?]|(/?)([a-z][^\s/>]*))", re.I)
+_VALUE = re.compile(r"[^>=]*(>|=\s*[\"']?)")
+_UNREAD = {name: re.compile(rf"</{name}\s*>", re.I)
+           for name in "script style noscript template textarea svg iframe title".split()}
+_HINTS = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -44,6 +46,12 @@ SKIPPED_HINTS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo "
     "promoted related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Words that say where such a part is or how it is built. Any other word makes the name one of a topic.
+PLAIN_HINTS = frozenset(
+    "area author bar block body bottom box button buttons center column container content fixed form global group "
+    "header inner item items left link links list main mobile outer overlay page panel primary right secondary "
+    "section site slot sticky text title top unit wrap wrapper".split())
+NAMED = frozenset("div section article ul ol dl table form span ins details fieldset center header".split())
 # An opening tag ends these open elements, up to the nearest of the scopes.
 _ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -51,6 +59,47 @@ _ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt
 _P_SCOPE = {"td", "th", "table", "button", "li", "div", "article", "section", "body"}
 
 
+def _tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes an element, lower-case name and attributes of
+    every tag. Comments, declarations and elements that aren't text have no name.
+
+    A quote opens a value only after an equals sign and only if it is closed
+    again. Every character is read a bounded number of times."""
+    at, last = 0, page.rfind(">")
+    closed = {'"', "'"}  # quotes that still occur further on
+    while (m := _TAG.search(page, at)) and m.start() < last:
+        if m[3] is None:
+            end = page.find("-->", m.end()) if m[1] else page.find(">", m.end())
+            at = len(page) if end < 0 else end + (3 if m[1] else 1)
+            yield m.start(), at, False, "", ""
+            continue
+        at = m.end()
+        while (value := _VALUE.match(page, at)) and value[1] != ">":
+            at, quote = value.end(), value[1][-1]
+            if quote in closed:
+                end = page.find(quote, at)
+                if end < 0:
+                    closed.remove(quote)
+                else:
+                    at = end + 1
+            elif quote == "=":  # a bare value ends at a space and may hold more equals signs
+                while at < len(page) and not page[at].isspace() and page[at] != ">":
+                    at += 1
+        end = value.end() if value else len(page)  # a tag that never ends takes the rest, as in browsers
+        name, attributes, at = m[3].lower(), page[m.end():end - 1], end
+        if name in _UNREAD and not m[2]:
+            close = _UNREAD[name].search(page, end)
+            name, at = "", close.end() if close else len(page)
+        yield m.start(), at, bool(m[2]), name, attributes
+
+
+def _marks_other_parts(name: str) -> bool:
+    """Whether a class, id or role such as ``site-footer`` or ``adBox`` is that of a
+    part beside the text. ``social-impact`` isn't: all its words must be known."""
+    words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+    return not SKIPPED_HINTS.isdisjoint(words) and all(w in SKIPPED_HINTS or w in PLAIN_HINTS for w in words)
+
+
 class _Tree:
     """Elements in page order, so that a parent comes before its children."""
 
@@ -60,20 +109,19 @@ class _Tree:
         self.blocks: list[tuple[int, str]] = []
         self._open, self._text, self._text_node = [0], [], 0
         end = 0
-        for m in _MARKUP.finditer(page):
-            if m.start() > end:
-                self._add_text(page[end:m.start()])
-            end = m.end()
-            if m[3]:
-                name = m[3].lower()
+        for start, after, closes, name, attributes in _tags(page):
+            if start > end:
+                self._add_text(page[end:start])
+            end = after
+            if name:
                 if name in BLOCKS:
                     self._end_block()
                 elif name == "br":
                     self._text.append(" ")
-                if m[2]:
+                if closes:
                     self._close({name}, set())
                 else:
-                    self._start(name, m[4])
+                    self._start(name, attributes)
         if end < len(page):
             self._add_text(page[end:])
         self._end_block()
@@ -124,13 +172,14 @@ class _Tree:
             self._close({"p"}, _P_SCOPE)
         parent = self._open[-1]
         skipped = self.skipped[parent] or name in SKIPPED
-        if name == "header" and not skipped:
-            skipped = not any(self.name[k] in ("article", "main") for k in self._open)
         named = name == "form"
-        if not skipped and attributes and name not in ("html", "body"):
+        if not skipped and (name == "header" or name in NAMED and attributes):
+            in_article = any(self.name[k] in ("article", "main") for k in self._open)
+            skipped = name == "header" and not in_article
             for m in _HINTS.finditer(attributes):
-                words = re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())
-                named = named or not SKIPPED_HINTS.isdisjoint(words)
+                # Inside an article, ids are often the titles of its sections.
+                if not (in_article and m[1].lower() == "id"):
+                    named = named or any(map(_marks_other_parts, (m[2] or m[3] or m[4] or "").split()))
         if name not in BLOCKS and name != "a" and skipped == self.skipped[parent] and not named:
             return  # phrases, such as bold words, belong to the block around them
         self.parent.append(parent)
