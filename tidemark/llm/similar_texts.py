@@ -97,8 +97,10 @@ class SignatureTree:
         bits, low, high, extra, first, last = self.levels[depth]
         overlap = np.bitwise_count(bits[a] & bits[b]).sum(axis=1) + np.minimum(extra[a], extra[b])
         overlap = np.minimum(overlap, np.minimum(high[a], high[b]))
+        # Of two sets, the shared part must be this share of both sizes together.
+        enough = (100 + PERCENT) * overlap >= PERCENT * (low[a] + low[b])
         one_label = (first[a] == last[a]) & (first[b] == last[b]) & (first[a] == first[b])
-        return (100 * overlap >= PERCENT * np.maximum(low[a], low[b])) & ~one_label
+        return enough & ~one_label
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
