@@ -44,6 +44,13 @@ def test_similar_texts_equal_all_pairs(spark, monkeypatch):
     assert similar_texts.similar_texts(docs.where("doc_id < 0")).count() == 0
 
 
+def test_texts_of_one_template_are_told_apart_by_bounds():
+    rng = np.random.default_rng(2)
+    template = rng.integers(0, (1 << 64) - 1, 200, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([template, rng.integers(0, (1 << 64) - 1, 90, dtype=np.uint64)])) for _ in range(500)]
+    assert len(similar_texts.SignatureTree(sets, np.arange(500)).candidates()[0]) < 500
+
+
 def test_nearest_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(300, 16)).astype(np.float32)
@@ -72,6 +79,14 @@ def test_repeated_runs_are_deleted_after_their_first_copy(spark):
                    5: ("", 0), None: (notice, 0), 6: ("a b c d e f", 3)}
 
 
+def test_rows_with_one_id_lose_only_their_own_repeats(spark):
+    copy, own = "one two three four five", "six seven eight nine ten"
+    docs = spark.createDataFrame([(1, copy), (7, copy), (7, own), (7, own)], "doc_id long, text string").coalesce(1)
+    got = sorted(map(tuple, repeated_lines.drop_repeated_lines(docs).collect()))
+    assert got == [(1, copy, 0), (7, "", 1), (7, "", 1), (7, own, 0)]
+    assert repeated_lines.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_repeats_are_deleted_to_their_last_line(spark):
     rng = random.Random(4)
     lines = ["x", "y z", "a b c", "d e f g", "one two three four five six"]

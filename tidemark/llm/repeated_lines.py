@@ -13,8 +13,8 @@ first to its last line, so sorting ends once prefixes are that long. Lines that
 occur once can't be part of a repeat and leave the sort early.
 
 Blank lines have no words: they are skipped in runs and never deleted. Null
-text stays null. Rows that share an id count as one document, and a row without
-an id keeps its text.
+text stays null. Rows that share an id are documents of their own, in the order
+that they are read in, and a row without an id keeps its text.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tidemark.catalog import materialize, table_path
 
 LEAST_WORDS = 5
+DOC = ["doc_id", "row"]
 
 
 def _ranked(spark: SparkSession, rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,15 +43,16 @@ def _ranked(spark: SparkSession, rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id``, ``line`` (from 0) and ``n_lines``, where the run of that many
-    lines with words repeats an earlier one."""
+    """``doc_id``, ``row``, ``line`` (from 0) and ``n_lines``, where the run of that
+    many lines with words repeats an earlier one. ``docs`` has a ``row`` number that
+    tells rows with the same ``doc_id`` apart."""
     spark = docs.sparkSession
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, 1000):
-                out, sizes = [[], [], [], []], []
-                for doc_id, text in zip(batch.column(0)[k:k + 1000].to_pylist(), batch.column(1)[k:k + 1000].to_pylist()):
+                out, sizes = [[], [], [], [], []], []
+                for doc_id, row, text in zip(*(c[k:k + 1000].to_pylist() for c in batch.columns)):
                     full = [(line, n) for line in text.split("\n") if (n := len(line.split()))]
                     total = np.cumsum([0] + [n for _, n in full])
                     place = np.arange(len(full))
@@ -61,45 +63,50 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
                         np.column_stack([place, ends - place])[ends < len(total)],
                         np.column_stack([starts, place + 1 - starts])[starts >= 0]]) @ [least_words + 1, 1])
                     out[0] += [doc_id] * len(full)
-                    out[1] += range(len(full))
-                    out[2] += [xxhash.xxh3_128_digest(line.encode()) for line, _ in full]
-                    out[3] += (runs % (least_words + 1)).tolist()
+                    out[1] += [row] * len(full)
+                    out[2] += range(len(full))
+                    out[3] += [xxhash.xxh3_128_digest(line.encode()) for line, _ in full]
+                    out[4] += (runs % (least_words + 1)).tolist()
                     sizes += np.bincount(runs // (least_words + 1), minlength=len(full)).tolist()
-                columns = [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int32(), pa.binary(), pa.int32()))]
-                columns[3] = pa.ListArray.from_arrays(pa.array(np.cumsum([0] + sizes), pa.int32()), columns[3])
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line", "content", "runs"])
+                columns = [pa.array(c, t) for c, t in zip(
+                    out, (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32()))]
+                columns[4] = pa.ListArray.from_arrays(pa.array(np.cumsum([0] + sizes), pa.int32()), columns[4])
+                yield pa.RecordBatch.from_arrays(columns, names=[*DOC, "line", "content", "runs"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    suffixes = texts.mapInArrow(lines, "doc_id long, line int, content binary, runs array<int>")
+    texts = docs.select(*DOC, "text").dropna()
+    suffixes = texts.mapInArrow(lines, "doc_id long, row long, line int, content binary, runs array<int>")
     suffixes = _ranked(spark, suffixes, ["content"])
     intervals, length = None, 1
     while length <= least_words:
-        ahead = suffixes.select("doc_id", F.col("line").alias("next_line"), F.col("rank").alias("next_rank"))
+        ahead = suffixes.select(*DOC, F.col("line").alias("next_line"), F.col("rank").alias("next_rank"))
         # A run of 1 to 2 times this length is two overlapping prefixes.
-        done = suffixes.select("doc_id", "line", "rank", F.explode("runs").alias("n_lines")).where(
+        done = suffixes.select(*DOC, "line", "rank", F.explode("runs").alias("n_lines")).where(
             F.col("n_lines").between(length, 2 * length - 1)).withColumn(
             "next_line", F.col("line") + F.col("n_lines") - length)
-        done = done.join(ahead, ["doc_id", "next_line"]).select("doc_id", "line", "n_lines", "rank", "next_rank")
+        done = done.join(ahead, [*DOC, "next_line"]).select(*DOC, "line", "n_lines", "rank", "next_rank")
         intervals = done if intervals is None else intervals.unionByName(done)
         if 2 * length <= least_words:
-            longer = suffixes.withColumn("next_line", F.col("line") + length).join(ahead, ["doc_id", "next_line"])
+            longer = suffixes.withColumn("next_line", F.col("line") + length).join(ahead, [*DOC, "next_line"])
             suffixes = _ranked(spark, longer.drop("next_line"), ["rank", "next_rank"])
         length *= 2
     intervals = materialize(spark, intervals, "line-intervals")
     same = ["n_lines", "rank", "next_rank"]
-    first = intervals.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
+    first = intervals.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct(*DOC, "line")).alias("first"))
     # Read back from a table, so that the join can split a frequent run over tasks.
     first = materialize(spark, first.where("n > 1").drop("n"), "first-runs")
-    return (intervals.join(first, same).where(F.struct("doc_id", "line") > F.col("first"))
-            .select("doc_id", "line", "n_lines"))
+    return (intervals.join(first, same).where(F.struct(*DOC, "line") > F.col("first"))
+            .select(*DOC, "line", "n_lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id``, the ``text`` without later copies of repeated runs, and
     ``n_deleted``, the number of lines deleted."""
+    # Written, so that the numbers stay.
+    docs = materialize(docs.sparkSession, docs.select(
+        F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row")), "numbered-texts")
     runs = repeated_runs(docs, least_words)
-    copies = (runs.select("doc_id", F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line"))
-              .groupBy("doc_id").agg(F.collect_set("line").alias("copies")))
+    copies = (runs.select(*DOC, F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line"))
+              .groupBy(*DOC).agg(F.collect_set("line").alias("copies")))
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +124,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64())],
                                              names=["doc_id", "text", "n_deleted"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(copies, "doc_id", "left")
+    return (docs.join(copies, DOC, "left").select("doc_id", "text", "copies")
             .mapInArrow(delete, "doc_id long, text string, n_deleted long"))
 
 
