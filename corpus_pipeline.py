@@ -4,6 +4,11 @@ Each stage takes the documents that the one before it kept, and its decisions
 take effect: toxic documents go, one document of each group of similar texts
 stays, documents that contain benchmark items go, sources are repeated or
 thinned to their target weights, and the token archive is written.
+
+Stages decide on rows, not on ids, which may be missing or repeated. All columns of
+the documents pass through unchanged. Null and empty texts are never toxic, similar
+to others or leaked; they stay, and are archived as empty documents. An empty table
+gives an empty archive.
 """
 
 from __future__ import annotations
@@ -24,10 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents with a ``row_key`` of their own, since ids can be missing or
+    """The documents, each as ``doc`` with a ``row_key``, since ids can be missing or
     repeated, and their texts with that key as id. Written, so that keys stay."""
-    rows = materialize(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
-    return rows, rows.select(F.col("row_key").alias("doc_id"), "text")
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row_key"))
+    rows = materialize(spark, rows, "numbered-documents")
+    return rows, rows.select(F.col("row_key").alias("doc_id"), "doc.text")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +41,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     rows, texts = _numbered(spark, docs)
     groups = similar_texts.similar_texts(texts).select(F.col("doc_id").alias("row_key"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    kept = (groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id")
+    kept = (groups.join(rows.select("row_key", "doc.doc_id"), "row_key").groupBy("component_id")
             .agg(F.min(order).alias("first")).select("first.row_key"))
-    return rows.join(materialize(spark, kept, "kept-documents"), "row_key", "left_semi").select(docs.columns)
+    return rows.join(materialize(spark, kept, "kept-documents"), "row_key", "left_semi").select("doc.*")
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +51,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows, texts = _numbered(spark, docs)
     leaks = benchmark_leaks.find_leaks(texts, spark.read.parquet(table_path(sf_dir, "benchmark")))
     leaked = materialize(spark, leaks.select(F.col("doc_id").alias("row_key")).distinct(), "leaked-documents")
-    return rows.join(leaked, "row_key", "left_anti").select(docs.columns)
+    return rows.join(leaked, "row_key", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
