@@ -14,9 +14,9 @@ def test_profile_jdbc_round_trip(spark, tables_dir):
 
 
 def test_jdbc_non_ascii_and_overwrite(spark):
-    # A made-up profile row with Chinese text and a NULL interest.
+    # Made-up profile rows, one with Chinese text and one with a NULL interest.
     rows = spark.createDataFrame(
-        [("123", 1, "我", 1, 1, 1, dt.datetime(2015, 1, 1, 0, 0, 0, 5)),
+        [("U77", 4, "编程", 3, 25, 8, dt.datetime(2015, 7, 9, 10, 11, 12, 5)),
          ("124", -1, None, 0, 2, 0, None)],
         "uid string, degree int, interest_name string, publish_count bigint, view_count bigint, "
         "comment_count bigint, last_time timestamp_ntz")
@@ -27,8 +27,8 @@ def test_jdbc_non_ascii_and_overwrite(spark):
     assert X.read_exported(spark, url).count() == 4
     X.export_profile(out, url, mode="overwrite")
     got = sorted(tuple(r) for r in X.read_exported(spark, url).collect())
-    assert got == [("123", 1, "我", 1, 1, 1, "2015-01-01 00:00:00.000005"),
-                   ("124", -1, None, 0, 2, 0, None)]
+    assert got == [("124", -1, None, 0, 2, 0, None),
+                   ("U77", 4, "编程", 3, 25, 8, "2015-07-09 10:11:12.000005")]
 
 
 def test_count_overflow_fails(spark):
@@ -92,3 +92,12 @@ def test_incremental_recomputes_latest_and_drops_emptied_users(spark, scratch, m
     assert got == sorted(tuple(r) for r in user_profile(basic, edu, interest, behavior.read()).collect())
     assert {r[0]: r[6] for r in got} == {"U1": t(2015, 3, 1), "U3": t(2015, 2, 1),
                                          "U4": t(2015, 7, 1, 0, 0, 0, 500000)}
+
+
+def test_only_rows_of_touched_users_are_aggregated(spark):
+    from tidemark.plans.profile import user_activity
+    behavior = spark.createDataFrame([(1, "U1", 1, "A1", None)],
+                                     "seq bigint, uid string, behavior int, aid string, behavior_time timestamp_ntz")
+    users = spark.createDataFrame([("U1",)], "uid string")
+    plan = user_activity(INC.behavior_of(behavior, users))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Aggregate") < plan.index("LeftSemi")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources import keyed_table
 from tidemark.sources.keyed_table import KeyedTable, hash_bucket, seq_bucket
 
 SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("v", T.StringType())])
@@ -91,3 +92,29 @@ def test_merge_that_empties_every_touched_bucket(spark, scratch):
     assert table.read().count() == 0
     table.merge(deletes=keys)
     assert table.read().count() == 0
+
+
+def test_small_merges_add_to_buckets_until_one_is_rewritten(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MOST_ADDITIONS", 3)
+    table = KeyedTable(spark, os.path.join(scratch, "keyed-added"), SCHEMA, ["seq"], seq_bucket(10), rank=["v"])
+    table.merge(upserts=_rows(spark, *[(k, "b") for k in range(20)]))
+    base = table.buckets()
+    want = {k: "b" for k in range(20)}
+    for n, (key, text) in enumerate([(1, "c"), (1, "a"), (12, "a"), (2, "d"), (3, "e")]):
+        table.merge(upserts=_rows(spark, (key, text), (key, text)))
+        want[key] = max(want[key], text)
+        assert _content(table) == want and table.read().count() == 20
+        assert (table.buckets()[0][0] == base[0][0]) == (n < 3) and table.buckets()[1][0] == base[1][0]
+    # With its third addition bucket 0 had four folders, and was rewritten; then one more came.
+    assert [len(table.buckets()[b]) for b in (0, 1)] == [2, 2]
+    table.merge(upserts=_rows(spark, (5, "z")), deletes=_rows(spark, (1, ""), (12, "")))
+    want = {k: v for k, v in want.items() if k not in (1, 12)} | {5: "z"}
+    assert _content(table) == want
+
+
+def test_lookup_reads_only_the_buckets_of_its_keys(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "keyed-lookup"), SCHEMA, ["seq"], seq_bucket(10))
+    table.merge(upserts=_rows(spark, *[(k, str(k)) for k in range(50)]))
+    found = table.lookup(spark.createDataFrame([(7,), (7,), (31,), (999,)], "seq bigint"))
+    assert sorted(map(tuple, found.collect())) == [(7, "7"), (31, "31")]
+    assert sorted(f.split("_bucket=")[1].split("/")[0] for f in found.inputFiles()) == ["0", "3"]

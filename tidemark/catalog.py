@@ -61,3 +61,26 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def rename_path(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its name; fails if the name is taken."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if path_exists(spark, target) or not fs.rename(path(source), path(target)):
+        raise RuntimeError(f"can't rename {source} to {target}")
+
+
+def write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless an earlier run has done so, and read it back.
+    An attempt that stops half way leaves nothing under ``path``."""
+    if not path_exists(spark, path):
+        attempt = f"{path.rstrip('/')}-attempt-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(attempt)
+        rename_path(spark, attempt, path)
+    return spark.read.parquet(path)

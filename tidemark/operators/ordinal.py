@@ -13,7 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidemark.catalog import materialize
+
 RANGE = "_range"
+_PLACE_BITS = 33  # of monotonically_increasing_id, below the partition number
 
 
 def position_within(df: DataFrame, group: Sequence[str], order: str, range_of: Column,
@@ -34,6 +37,23 @@ def position_within(df: DataFrame, group: Sequence[str], order: str, range_of: C
                  .drop("_base", "_local", RANGE))
 
 
+def position_in_order(df: DataFrame, order: Sequence[Column], out: str = "seq") -> DataFrame:
+    """Add ``out``, the 1-based position of each row in ``order`` over the whole
+    table, and ``RANGE``, which rises along it and holds one task's rows.
+
+    Spark samples the order and cuts it into ranges of similar size. ``order``
+    must be unique, so that many rows with equal first columns can be cut too.
+    The sorted rows are written, because the ranges belong to one run."""
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+    rows = materialize(df.sparkSession, df.repartitionByRange(*order).sortWithinPartitions(*order)
+                       .select("*", F.spark_partition_id().alias(RANGE), place.alias("_place")), "ordered-rows")
+    # One row per range.
+    before = Window.partitionBy("_all").orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    base = (rows.groupBy(RANGE).agg(F.count(F.lit(1)).alias("_n")).withColumn("_all", F.lit(0))
+                .select(RANGE, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base")))
+    return rows.join(base, RANGE).withColumn(out, F.col("_base") + F.col("_place") + 1).drop("_base", "_place")
+
+
 def change_point_keys(df: DataFrame, group: Sequence[str], seq: str, value: str,
                       range_of: Column, out: str = "batch_key") -> DataFrame:
     """Change-point batching along ``seq`` within each group.

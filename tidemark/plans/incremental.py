@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidemark.catalog import Tables, materialize, work_dir
 from tidemark.functions import nonempty
 from tidemark.plans.messages import (
-    behavior_table, detail_lookup, merge_behavior_messages, routed_records, typed_from_fields,
-    winning_records,
+    behavior_table, merge_behavior_messages, routed_records, typed_from_fields, winning_records,
 )
 from tidemark.plans.profile import user_profile
 from tidemark.schemas import BY_TABLE
@@ -35,6 +34,12 @@ def _waiting(spark: SparkSession, folder: str) -> list:
     return [p for p in lists if fs.exists(path(p, "_SUCCESS")) and not fs.exists(path(p, REFRESHED))]
 
 
+def behavior_of(behavior: DataFrame, users: DataFrame) -> DataFrame:
+    """The behavior rows of ``users`` (uid). Everybody else's rows stay out of the
+    aggregates that follow; adaptive execution splits the rows of a hot account."""
+    return behavior.join(users, "uid", "left_semi")
+
+
 def refresh_profile(spark: SparkSession, behavior: KeyedTable, profile: KeyedTable,
                     basic: DataFrame, edu: DataFrame, interest: DataFrame,
                     messages: DataFrame, touched_root: str) -> dict:
@@ -44,17 +49,15 @@ def refresh_profile(spark: SparkSession, behavior: KeyedTable, profile: KeyedTab
     e = BY_TABLE["user_behavior"]
     incoming = typed_from_fields(
         winning_records(routed_records(messages).where(F.col("entity") == e.table)), e)
-    replaced = detail_lookup(behavior.read(), messages)
+    replaced = behavior.lookup(incoming)
     (incoming.select("uid").unionByName(replaced.select("uid")).where(nonempty("uid")).distinct()
      .write.mode("errorifexists").parquet(f"{touched_root.rstrip('/')}/{uuid.uuid4().hex}"))
     merge_behavior_messages(behavior, messages)
 
     waiting = _waiting(spark, touched_root)
     users = spark.read.parquet(*[p.toString() for p in waiting]).distinct()
-    # Activity is reduced to one row per user before the join, so a hot account
-    # never reaches it row by row.
-    rows = materialize(spark, user_profile(basic, edu, interest, behavior.read())
-                       .join(users, "uid", "left_semi"), "refreshed-profiles")
+    rows = materialize(spark, user_profile(basic, edu, interest, behavior_of(behavior.read(), users)),
+                       "refreshed-profiles")
     result = profile.merge(upserts=rows, deletes=users.join(rows, "uid", "left_anti"))
     for p in waiting:
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -33,6 +33,11 @@ def classify_lines(raw: DataFrame, range_bytes: int = RANGE_BYTES, start_seq: in
     lines = numbered_lines(raw, range_bytes)
     if start_seq:
         lines = lines.withColumn("seq", F.col("seq") + F.lit(start_seq))
+    return classify_numbered(lines)
+
+
+def classify_numbered(lines: DataFrame) -> DataFrame:
+    """``classify_lines`` for lines that have their ``seq`` already."""
     tag = tag_of_path()
     fields = split_keep_empty("line", SEPARATOR)
     out = lines.select("file_path", "byte_offset", "seq", "line", tag.alias("tag"),
@@ -161,7 +166,7 @@ _TAG_SQL = "CASE " + " ".join(
 _ENTITY_SQL = _sql_case("tag", [(e.tag, f"'{e.table}'") for e in ENTITIES])
 _COUNT_SQL = _sql_case("tag", [(e.tag, e.n_fields) for e in ENTITIES])
 _INT_OK = "(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS INTEGER) IS NOT NULL)"
-_TIME_OK = ("(regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:"
+TIME_OK_SQL = ("(regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:"
             "[0-9]{{2}}([.][0-9]{{1,6}})?') AND TRY_CAST({x} AS TIMESTAMP) IS NOT NULL "
             "AND substr({x}, 12, 2) < '24' AND substr({x}, 15, 2) < '60' "
             "AND substr({x}, 18, 2) < '60')")
@@ -187,7 +192,7 @@ def sql_reason(items: str = "f", offset: int = 0) -> str:
             if kind == INT32:
                 ints.append(f"(tag = {e.tag} AND NOT {_INT_OK.format(x=x)})")
             elif kind == TIME:
-                times.append(f"(tag = {e.tag} AND NOT {_TIME_OK.format(x=x)})")
+                times.append(f"(tag = {e.tag} AND NOT {TIME_OK_SQL.format(x=x)})")
     return (f"CASE WHEN {' OR '.join(ints)} THEN 'bad_integer' "
             f"WHEN {' OR '.join(times)} THEN 'bad_time' END")
 

@@ -10,6 +10,10 @@ hash for text keys), so an update never moves a row. A merge:
 3. publishes it with one small version file, which names the data folder of
    every bucket and is renamed into place.
 
+A merge into a table with a ``rank`` that deletes nothing reads no old rows at all:
+its rows are added beside those of their buckets, and readers take the greatest
+rank of each key. After ``MOST_ADDITIONS`` additions a bucket is rewritten as one.
+
 Readers take the newest version file. Wherever a merge stops, they see either
 the whole old table or the whole new one, and a merge that is run again gives
 the same table. One writer per table is assumed.
@@ -24,11 +28,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 BUCKET = "_bucket"
+MOST_ADDITIONS = 16
 
 
 def seq_bucket(rows_per_bucket: int) -> Callable[[], Column]:
@@ -71,10 +77,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._rows(self.buckets().items())
+        return self._rows(self.buckets())
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows with the given keys, read from their buckets alone."""
+        keys = keys.select(*self.keys).distinct()
+        # At most one id per bucket of the table, like the version file.
+        wanted = {row[0] for row in keys.select(self._bucket()).distinct().collect()}
+        return self._matching(self._rows({b: f for b, f in self.buckets().items() if b in wanted}), keys, "left_semi")
 
-    def buckets(self) -> dict[int, str]:
-        """The data folder that holds each bucket of the current version."""
+    def buckets(self) -> dict[int, list[str]]:
+        """The data folders that hold each bucket of the current version."""
         version = self._version()
         if not version:
             return {}
@@ -84,12 +97,22 @@ class KeyedTable:
             folders = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        return {bucket: folder for folder, held in folders.items() for bucket in held}
-
-    def _rows(self, buckets: Iterable[tuple[int, str]]) -> DataFrame:
-        paths = [self._bucket_path(folder, bucket) for bucket, folder in buckets]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
+        buckets = defaultdict(list)
+        for folder, held in folders.items():
+            for bucket in held:
+                buckets[bucket].append(folder)
+        return dict(buckets)
+
+    def _rows(self, buckets: dict[int, list[str]]) -> DataFrame:
+        whole, added = [], []
+        for bucket, folders in buckets.items():
+            (whole if len(folders) == 1 else added).extend(self._bucket_path(f, bucket) for f in folders)
+        parts = [self._files(whole)] if whole else []
+        if added:
+            parts.append(self._winners(self._files(added)))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], self.schema)
+
+    def _files(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     # ---- writing -------------------------------------------------------
@@ -104,6 +127,8 @@ class KeyedTable:
             if incoming is None:
                 return {"buckets": 0, "emptied": 0}
             return self._commit(incoming, current, set())
+        if self.rank is not None and deletes is None:
+            return self._add(incoming, current)
         # Both are used for the touched buckets and again for the new content.
         changes = [df.persist() for df in (incoming, None if deletes is None else
                                            deletes.select(*self.keys).distinct()) if df is not None]
@@ -113,13 +138,13 @@ class KeyedTable:
                        for row in df.select(self._bucket()).distinct().collect()}
             if not touched:
                 return {"buckets": 0, "emptied": 0}
-            kept = self._rows((b, folder) for b, folder in current.items() if b in touched)
+            kept = self._rows({b: folders for b, folders in current.items() if b in touched})
             if deletes is not None:
-                kept = self._without(kept, changes[-1])
+                kept = self._matching(kept, changes[-1], "left_anti")
             if incoming is None:
                 new = kept
             elif self.rank is None:
-                new = self._without(kept, incoming).unionByName(incoming)
+                new = self._matching(kept, incoming, "left_anti").unionByName(incoming)
             else:
                 new = self._winners(kept.unionByName(incoming))
             return self._commit(new, current, touched)
@@ -138,16 +163,17 @@ class KeyedTable:
         return (incoming.groupBy(*self.keys).agg(best.alias("_w"))
                         .select(*[F.col(f"_w._v_{c}").alias(c) for c in cols]))
 
-    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Rows whose key is not in ``keys``; NULL key parts match NULL."""
+    def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """Rows whose key is in ``keys`` (left_semi) or isn't (left_anti); NULL key
+        parts match NULL."""
         k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in self.keys])
         cond = F.lit(True)
         for c in self.keys:
             cond = cond & rows[c].eqNullSafe(k[f"_k_{c}"])
-        return rows.join(k, cond, "left_anti")
+        return rows.join(k, cond, how)
 
-    def _commit(self, rows: DataFrame, current: dict[int, str], touched: set[int]) -> dict:
-        """Write ``rows`` as the new content of the touched buckets and publish it."""
+    def _write(self, rows: DataFrame) -> tuple[str, set[int]]:
+        """Write rows to a new data folder; returns it and its buckets."""
         folder = f"data-{uuid.uuid4().hex}"
         self._written.add(f"{self.path}/{folder}")
         # One task per bucket, so every bucket is one file.
@@ -155,15 +181,32 @@ class KeyedTable:
              .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{self.path}/{folder}"))
         names = [s.getPath().getName() for s in
                  self._fs().listStatus(self._hadoop_path(f"{self.path}/{folder}"))]
-        written = {int(n.removeprefix(BUCKET + "=")) for n in names if n.startswith(BUCKET + "=")}
-        self._publish({b: f for b, f in current.items() if b not in touched} | dict.fromkeys(written, folder))
-        self._clean([(b, current[b]) for b in touched if b in current])
+        return folder, {int(n.removeprefix(BUCKET + "=")) for n in names if n.startswith(BUCKET + "=")}
+
+    def _add(self, rows: DataFrame, current: dict[int, list[str]]) -> dict:
+        """Publish ``rows`` beside the present ones, and rewrite buckets that have
+        had enough additions."""
+        folder, written = self._write(rows)
+        if written:
+            current = current | {b: [*current.get(b, []), folder] for b in written}
+            self._publish(current)
+        full = {b for b in written if len(current[b]) > MOST_ADDITIONS}
+        if full:
+            self._commit(self._rows({b: current[b] for b in full}), current, full)
+        return {"buckets": len(written), "emptied": 0}
+
+    def _commit(self, rows: DataFrame, current: dict[int, list[str]], touched: set[int]) -> dict:
+        """Write ``rows`` as the new content of the touched buckets and publish it."""
+        folder, written = self._write(rows)
+        self._publish({b: f for b, f in current.items() if b not in touched} | {b: [folder] for b in written})
+        self._clean([(b, f) for b in touched for f in current.get(b, [])])
         return {"buckets": len(written), "emptied": len(current.keys() & touched - written)}
 
-    def _publish(self, buckets: dict[int, str]) -> None:
+    def _publish(self, buckets: dict[int, list[str]]) -> None:
         folders = defaultdict(list)
-        for bucket, folder in sorted(buckets.items()):
-            folders[folder].append(bucket)
+        for bucket, held in sorted(buckets.items()):
+            for folder in held:
+                folders[folder].append(bucket)
         target = self._version_file(self._version() + 1)
         draft = f"{self.path}/_versions/.{uuid.uuid4().hex}"
         out = self._fs().create(self._hadoop_path(draft), False)

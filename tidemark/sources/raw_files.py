@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidemark.catalog import materialize
 from tidemark.functions import split_keep_empty
 from tidemark.operators.ordinal import change_point_keys, position_within
 from tidemark.schemas import BY_TABLE, ENTITIES
@@ -70,24 +71,36 @@ def numbered_lines(raw: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     return position_within(raw, ["file_path"], "byte_offset", _range_of_offset(range_bytes))
 
 
+def stored_lines(raw: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``numbered_lines``, written once for jobs that go through them several times."""
+    return materialize(raw.sparkSession, numbered_lines(raw, range_bytes), "numbered-lines")
+
+
 BEHAVIOR_TIME_FIELD = 3
 
 
+def time_text() -> Column:
+    """The time field of a behavior line as it is written; empty if there is none."""
+    return F.coalesce(F.get(split_keep_empty("line", SEPARATOR), BEHAVIOR_TIME_FIELD), F.lit(""))
+
+
+def batch_keys(lines: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Numbered lines with ``tag`` (NULL for a file that names no entity) and
+    ``batch_key``: for behavior files the ``seq`` of the line that ends its
+    change-point batch of times, for all others the line's own ``seq``."""
+    lines = lines.withColumn("tag", tag_of_path())
+    is_behavior = F.col("tag").eqNullSafe(BY_TABLE["user_behavior"].tag)
+    keyed = change_point_keys(lines.where(is_behavior).withColumn("_t", time_text()), ["file_path"], "seq", "_t",
+                              _range_of_offset(range_bytes)).drop("_t")
+    return keyed.unionByName(lines.where(~is_behavior).withColumn("batch_key", F.col("seq")))
+
+
 def change_batches(raw: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The message key of every line of a tagged file: for behavior files the
     ``seq`` of the line that ends its change-point batch of behavior times
     (the fourth field), for other entities the line's own ``seq``."""
-    tagged = raw.where(tag_of_path().isNotNull())
-    lines = numbered_lines(tagged, range_bytes)
-    is_behavior = tag_of_path() == BY_TABLE["user_behavior"].tag
-    behavior = (lines.where(is_behavior)
-                     .withColumn("_t", F.coalesce(F.get(split_keep_empty("line", SEPARATOR),
-                                                        BEHAVIOR_TIME_FIELD), F.lit(""))))
-    keyed = change_point_keys(behavior, ["file_path"], "seq", "_t",
-                              F.expr(f"byte_offset div {int(range_bytes)}"))
-    others = lines.where(~is_behavior).withColumn("batch_key", F.col("seq"))
-    cols = ["file_path", "byte_offset", "seq", "batch_key"]
-    return keyed.select(*cols).unionByName(others.select(*cols))
+    lines = stored_lines(raw.where(tag_of_path().isNotNull()), range_bytes)
+    return batch_keys(lines, range_bytes).select("file_path", "byte_offset", "seq", "batch_key")
 
 
 def read_landing_files(spark, paths: str | list[str], range_bytes: int = RANGE_BYTES):
