@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidemark.catalog import Tables, materialize
@@ -48,10 +47,9 @@ def activity_until(behavior: DataFrame, as_of: dt.datetime, days: int = DEFAULT_
     return counts.where("n_rows > 0")
 
 
-def _vectors(activity: DataFrame) -> DataFrame:
+def _measures() -> dict[str, Column]:
     # Counts and ages span orders of magnitude, so their logarithms are used.
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        activity.select("uid", "went_silent", *[F.log1p(F.col(c)).alias(c) for c in FEATURES]))
+    return {c: F.log1p(F.col(c)) for c in FEATURES}
 
 
 def churn_scores(behavior: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -65,10 +63,14 @@ def churn_scores(behavior: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days:
     now = activity_until(behavior, as_of, days)
     if known.isEmpty():
         return now.select("uid", F.lit(0.5).alias("churn_score"), "went_silent")
-    learner = LogisticRegression(labelCol="label", maxIter=50, regParam=1e-4)
-    model = learner.fit(_vectors(known).withColumn("label", F.col("went_silent").cast("double")))
-    return model.transform(_vectors(now)).select(
-        "uid", vector_to_array("probability")[1].alias("churn_score"), "went_silent")
+    rows = known.select(F.col("went_silent").cast("double").alias("label"), *[m.alias(c) for c, m in _measures().items()])
+    model = LogisticRegression(maxIter=50, regParam=1e-4).fit(
+        VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
+    # The model is a dozen numbers, so it is applied as an expression.
+    margin = F.lit(float(model.intercept))
+    for weight, measure in zip(model.coefficients.toArray().tolist(), _measures().values()):
+        margin = margin + weight * measure
+    return now.select("uid", (1 / (1 + F.exp(-margin))).alias("churn_score"), "went_silent")
 
 
 def churn_scores_at(spark: SparkSession, tables_dir: str) -> DataFrame:
