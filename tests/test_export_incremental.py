@@ -101,3 +101,33 @@ def test_only_rows_of_touched_users_are_aggregated(spark):
     users = spark.createDataFrame([("U1",)], "uid string")
     plan = user_activity(INC.behavior_of(behavior, users))._jdf.queryExecution().optimizedPlan().toString()
     assert 0 <= plan.index("Aggregate") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("tables_dir", table_dirs(_data_root()))
+def test_profile_sync_matches_its_sql(spark, tables_dir):
+    assert_matches_sql(INC.profile_sync_at(spark, tables_dir), tables_dir, INC.PROFILE_SYNC_SQL)
+
+
+def test_sync_sends_differences_once(spark, tmp_path, monkeypatch):
+    from tidemark.sources.keyed_table import KeyedTable
+    from tidemark.streaming.activity import profile_table
+    at = dt.datetime(2015, 1, 1)
+    exported = profile_table(spark, str(tmp_path))
+    # Made-up profiles: one stays, one loses its interest, one goes and one is new.
+    same, gone = ("U1", 1, None, 1, 2, 3, at), ("U3", 1, "x", 1, 2, 3, None)
+    exported.merge(upserts=spark.createDataFrame([same, ("U2", 1, "x", 1, 2, 3, at), gone], exported.schema))
+    new = spark.createDataFrame([same, ("U2", 1, None, 1, 2, 3, at), ("U4", 1, "x", 1, 2, 3, at)], exported.schema)
+
+    def stop(self, *args):
+        raise OSError("stopped before the new version had a name")
+
+    with monkeypatch.context() as m:
+        m.setattr(KeyedTable, "_publish", stop)
+        with pytest.raises(OSError):
+            INC.sync_profile(exported, new)
+    assert gone in set(map(tuple, exported.read().collect()))
+    sent = sorted(map(tuple, INC.sync_profile(exported, new).collect()))
+    assert sent == [("U2", "update", 1, None, 1, 2, 3, at), ("U3", "delete", *[None] * 6),
+                    ("U4", "insert", 1, "x", 1, 2, 3, at)]
+    assert sorted(exported.read().collect()) == sorted(new.collect())
+    assert INC.sync_profile(exported, new).count() == 0

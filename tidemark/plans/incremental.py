@@ -19,7 +19,7 @@ from tidemark.plans.messages import (
     behavior_table, merge_behavior_messages, routed_records, typed_from_fields, winning_records,
 )
 from tidemark.plans.profile import user_profile
-from tidemark.schemas import BY_TABLE
+from tidemark.schemas import BY_TABLE, USER_PROFILE
 from tidemark.sources.keyed_table import KeyedTable
 from tidemark.streaming.activity import profile_table
 
@@ -65,6 +65,38 @@ def refresh_profile(spark: SparkSession, behavior: KeyedTable, profile: KeyedTab
     return result
 
 
+def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns one profile table into another: ``uid``, ``change`` (insert, update
+    or delete) and the new values, for every profile that differs in any value."""
+    values = [c for c in USER_PROFILE.names if c != "uid"]
+
+    def side(profile: DataFrame, name: str) -> DataFrame:
+        return profile.select("uid", F.struct(*values).alias(name))
+
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return (side(old, "old").join(side(new, "new"), "uid", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("uid", change.alias("change"), *[F.col(f"new.{c}").alias(c) for c in values]))
+
+
+def sync_profile(exported: KeyedTable, new: DataFrame) -> DataFrame:
+    """Bring an exported profile table up to date by sending only what changed, and
+    return the changes. The table takes all of them at once or none, and a rerun
+    finds nothing left to send."""
+    changes = materialize(new.sparkSession, profile_changes(exported.read(), new), "profile-changes")
+    gone = F.col("change") == "delete"
+    exported.merge(upserts=changes.where(~gone), deletes=changes.where(gone))
+    return changes
+
+
+def profile_sync_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the profile, merge the topic's behavior messages, and send the
+    profiles that changed to the exported table."""
+    t = Tables(spark, tables_dir)
+    exported = profile_table(spark, work_dir(spark, "profile-export"))
+    exported.merge(upserts=user_profile(t.user_basic, t.user_edu, t.user_interest, t.user_behavior))
+    return sync_profile(exported, profile_incremental_at(spark, tables_dir))
+
+
 def profile_incremental_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store behavior and its profile, merge the topic's behavior messages,
     refresh incrementally and return the profile."""
@@ -87,3 +119,18 @@ def _profile_incremental_sql() -> str:
 
 
 PROFILE_INCREMENTAL_SQL = _profile_incremental_sql()
+
+
+def _profile_sync_sql() -> str:
+    from tidemark.plans.profile import USER_PROFILE_SQL
+    values = [c for c in USER_PROFILE.names if c != "uid"]
+    differs = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in USER_PROFILE.names)
+    return f"""
+SELECT coalesce(o.uid, n.uid) AS uid,
+       CASE WHEN o.uid IS NULL THEN 'insert' WHEN n.uid IS NULL THEN 'delete' ELSE 'update' END AS change,
+       {", ".join("n." + c for c in values)}
+FROM ({USER_PROFILE_SQL}) o FULL JOIN ({PROFILE_INCREMENTAL_SQL}) n ON o.uid = n.uid WHERE {differs}
+"""
+
+
+PROFILE_SYNC_SQL = _profile_sync_sql()

@@ -122,7 +122,8 @@ def load_raw_files(spark: SparkSession, raw: DataFrame, root: str,
     line numbers). Rerunning the same load leaves every table unchanged.
     """
     stage = f"{root.rstrip('/')}/_staging/classified-{uuid.uuid4().hex}"
-    classify_lines(raw, range_bytes, start_seq).write.mode("errorifexists").parquet(stage)
+    # By tag, so that each entity reads its own lines alone.
+    classify_lines(raw, range_bytes, start_seq).write.mode("errorifexists").partitionBy("tag").parquet(stage)
     classified = spark.read.parquet(stage)
     for e in ENTITIES:
         recs = typed_records(classified, e)
