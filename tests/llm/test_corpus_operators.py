@@ -2,6 +2,8 @@
 mixing against brute force. All rows are made up for the tests."""
 
 import random
+import time
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -160,3 +162,46 @@ def test_mixture_reaches_its_weights_and_is_repeatable(spark):
         first.groupBy("doc_id").agg(F.count("*").alias("n")), "doc_id", "left").fillna(0).select("n").collect()])
     assert abs(zero - np.exp(-6000 / 3.1 / 5000)) < 0.03
     assert mixing.mix_sources(docs.where("doc_id < 0")).count() == 0
+
+
+def test_leaks_equal_a_search_of_all_passages():
+    rng = random.Random(6)
+    items = [(k, " ".join(_words(rng, n))) for k, n in enumerate([5, 6, 9, 14, 30] * 6)]
+    texts = []
+    for k in range(60):
+        passage = items[k % 30][1].split()
+        for _ in range(rng.randrange(len(passage) // 4 + 3)):
+            at = rng.randrange(len(passage))
+            passage[at:at + rng.randrange(2)] = ["new"] * rng.randrange(2)
+        texts.append(" ".join(_words(rng, 30) + passage + _words(rng, 30)))
+
+    def edits(item, text):
+        row = [0] * (len(text) + 1)
+        for k, word in enumerate(item, 1):
+            new = [k]
+            for j, other in enumerate(text, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (word != other)))
+            row = new
+        return min(row)
+
+    expected = {(t, k, n) for t, text in enumerate(texts) for k, item in items
+                if (n := edits(item.split(), text.split())) <= len(item.split()) // 4}
+    found = set(benchmark_leaks.ItemIndex(items).search(texts))
+    assert found <= expected and len(found) >= 0.95 * len(expected)
+
+
+def test_common_phrases_and_one_long_item_stay_cheap():
+    rng = random.Random(9)
+    ask = "which of the following"
+    items = [(k, " ".join([ask, *_words(rng, 16)])) for k in range(500)] + [(500, " ".join(_words(rng, 10_000)))]
+    texts = [" ".join(f"{ask} {' '.join(_words(rng, 16))}" for _ in range(20)) for _ in range(10)]
+    tracemalloc.start()
+    started = time.perf_counter()
+    index = benchmark_leaks.ItemIndex(items)
+    assert not list(index.search(texts))
+    assert time.perf_counter() - started < 15 and tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+    # Nearly all windows that share only the phrase are told apart before any edit distance.
+    text = np.array([index.number.get(w, 0) for w in texts[0].split()] + [-1])
+    windows = np.array([(at, k, 0) for at in range(0, 400, 20) for k in range(500)])
+    assert len(index._enough_words(text, np.array([0, len(text)]), windows)) < 0.1 * len(windows)

@@ -10,8 +10,8 @@ word by word and moves on, or stays, as random bits of the word say, which maps
 edit distance to Hamming distance. Samples of a few embedded positions serve as
 keys; a window that shares any key with its item, over repeated walks and many
 samples, is verified by exact edit distance. Samples beyond the end of both
-sequences agree too, so nearly every window is verified; leaving them out would
-lose passages with many edits.
+sequences agree too; leaving them out would lose passages with many edits. So most
+other windows are told apart before, by how many of the item's words they have.
 
 Null and empty texts contain nothing. Items of under five words are found only
 where a text has exactly these words in a row. Repeated rows are each reported.
@@ -32,6 +32,7 @@ from tidemark.catalog import materialize, table_path
 LEAST_WORDS = 5
 ITEM_BLOCK = 10_000
 WALKS, SAMPLES, SAMPLE_SIZE = 4, 24, 2
+TABLE_CELLS = 1_000_000
 _PRIME = np.int64((1 << 31) - 1)
 # Thai to Myanmar, Khmer, Tai scripts, and Chinese and Japanese with their punctuation.
 _UNSPACED = re.compile(
@@ -54,16 +55,37 @@ def _run_length(n_words: int) -> int:
     return min(3, -(-(n_words - d) // (d + 1)))
 
 
-def fewest_edits(item: np.ndarray, passage: np.ndarray) -> int:
-    """The smallest edit distance between ``item`` and any part of ``passage``."""
-    steps = np.arange(len(passage) + 1)
-    row = np.zeros(len(passage) + 1, dtype=np.int64)
-    for k, word in enumerate(item):
-        new = np.empty_like(row)
-        new[0] = k + 1
-        np.minimum(row[1:] + 1, row[:-1] + (passage != word), out=new[1:])
-        row = np.minimum.accumulate(new - steps) + steps
-    return int(row.min())
+def fewest_edits(items: np.ndarray, lengths: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """For each row the smallest edit distance between the item, of the given
+    length, and any part of the passage. Both are padded with different numbers
+    that no word has."""
+    steps = np.arange(passages.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(items), len(steps)), dtype=np.int32)
+    fewest = np.zeros(len(items), dtype=np.int32)
+    for k in range(int(lengths.max(initial=0))):
+        new = np.full_like(row, k + 1)
+        np.minimum(row[:, 1:] + 1, row[:, :-1] + (passages != items[:, k:k + 1]), out=new[:, 1:])
+        row = np.minimum.accumulate(new - steps, axis=1) + steps
+        done = lengths == k + 1
+        fewest[done] = row[done].min(axis=1)
+    return fewest
+
+
+def by_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of rows of similar length, so many at once that a table of them, as
+    wide as the longest, has a bounded size. One long row doesn't widen the others."""
+    order = np.argsort(-lengths, kind="stable")
+    at = 0
+    while at < len(order):
+        size = max(1, TABLE_CELLS // max(1, int(lengths[order[at]])))
+        yield order[at:at + size]
+        at += size
+
+
+def padded(words: np.ndarray, start: np.ndarray, end: np.ndarray, filler: int) -> np.ndarray:
+    """Rows ``words[start:end]``, filled up to the longest."""
+    place = start[:, None] + np.arange(int((end - start).max(initial=0)))
+    return np.where(place < end[:, None], words[np.minimum(place, len(words) - 1)], filler)
 
 
 class Walk:
@@ -100,25 +122,33 @@ class ItemIndex:
         self.number = {w: n for n, w in enumerate(sorted({w for _, ws in words for w in ws}), 1)}
         self.items = [np.array([self.number[w] for w in ws], dtype=np.int64) for _, ws in words]
         self.lengths = np.array([len(w) for w in self.items], dtype=np.int64)
-        longest = int(self.lengths.max(initial=1))
-        # -1 ends each sequence; 0 stands for every word that no item has.
-        padded = np.full((len(self.items), longest + 1), -1, dtype=np.int64)
+        # 0 stands for every word that no item has.
+        self.words = np.concatenate([*self.items, np.zeros(1, dtype=np.int64)])
+        self.first = np.concatenate([[0], np.cumsum(self.lengths)]).astype(np.int64)
+        # Which words each item has.
+        self.has = np.unique(np.repeat(np.arange(len(self.items)), self.lengths) * (len(self.number) + 1) + self.words[:-1])
         # By size, and whether the run is a whole short item.
         runs = {(2, False): [], (3, False): []} | {(size, True): [] for size in range(1, LEAST_WORDS)}
         for k, item in enumerate(self.items):
-            padded[k, :len(item)] = item
             whole = len(item) < LEAST_WORDS
             size = len(item) if whole else _run_length(len(item))
             key = self.run_keys(item, size)
             runs[size, whole].append(np.column_stack([key, np.full(len(key), k), np.arange(len(key))]))
         self.runs = {}
-        self.padded = padded
         for kind, parts in runs.items():
             table = np.concatenate(parts) if parts else np.zeros((0, 3), dtype=np.int64)
             self.runs[kind] = table[np.argsort(table[:, 0], kind="stable")]
-        self.walks = [Walk(seed, longest) for seed in range(WALKS)]
-        self.keys = [w.keys(padded, self.lengths) for w in self.walks] if self.items else []
-        self.longest = longest
+        self.walks = [Walk(seed, int(self.lengths.max(initial=1))) for seed in range(WALKS)]
+        self.keys = np.zeros((WALKS, len(self.items), SAMPLES), dtype=np.int64)
+        for part in by_length(self.lengths):
+            rows = self.item_rows(part, 1)
+            for walk, keys in zip(self.walks, self.keys):
+                keys[part] = walk.keys(rows, self.lengths[part])
+
+    def item_rows(self, item: np.ndarray, extra: int = 0) -> np.ndarray:
+        """Padded rows of items, with ``extra`` columns of -1, which ends a sequence."""
+        rows = padded(self.words, self.first[item], self.first[item + 1], -1)
+        return np.pad(rows, ((0, 0), (0, extra)), constant_values=-1)
 
     @staticmethod
     def run_keys(words: np.ndarray, size: int) -> np.ndarray:
@@ -150,29 +180,44 @@ class ItemIndex:
             at = np.repeat(at, count)
             item, text = table[entry, 1], np.searchsorted(first, at, side="right") - 1
             if whole:
-                same = (words[at[:, None] + np.arange(size)] == self.padded[item, :size]).all(axis=1)
+                same = (words[at[:, None] + np.arange(size)] == self.words[self.first[item][:, None] + np.arange(size)]).all(axis=1)
                 best |= dict.fromkeys(zip(text[same].tolist(), item[same].tolist()), 0)
             else:
                 windows.append(np.column_stack([at - table[entry, 2], item, text]))
         windows = np.unique(np.concatenate(windows), axis=0) if windows else np.zeros((0, 3), dtype=np.int64)
-        for k in range(0, len(windows), 20_000):
-            for start, item, text in self._alike(words, first, windows[k:k + 20_000]).tolist():
-                known, n = best.get((text, item)), len(self.items[item])
-                if known == 0:
-                    continue
-                d = edits_allowed(n)
-                passage = words[max(start - d, first[text]):min(start + n + d, first[text + 1] - 1)]
-                edits = fewest_edits(self.items[item], passage)
-                if edits <= d and (known is None or edits < known):
-                    best[text, item] = edits
+        for part in by_length(self.lengths[windows[:, 1]]):
+            start, item, text = self._alike(words, first, self._enough_words(words, first, windows[part])).T
+            if len(start):
+                low, high = self._passages(first, start, item, text)
+                edits = fewest_edits(self.item_rows(item), self.lengths[item], padded(words, low, high, -2))
+                for t, k, n in zip(text.tolist(), item.tolist(), edits.tolist()):
+                    if n <= edits_allowed(len(self.items[k])) and n < best.get((t, k), n + 1):
+                        best[t, k] = n
         for (text, item), edits in sorted(best.items()):
             yield text, item, edits
 
+    def _passages(self, first: np.ndarray, start: np.ndarray, item: np.ndarray, text: np.ndarray):
+        """Where the passages begin and end that windows can match with edits."""
+        n = self.lengths[item]
+        d = np.where(n >= LEAST_WORDS, n // 4, 0)
+        return np.maximum(start - d, first[text]), np.minimum(start + n + d, first[text + 1] - 1)
+
+    def _enough_words(self, words: np.ndarray, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """The windows whose passage has enough of the item's words: each edit can
+        replace one. This loses nothing, and parts texts that share only a phrase."""
+        start, item, text = windows.T
+        low, high = self._passages(first, start, item, text)
+        code = padded(words, low, high, 0)
+        code = np.where(code > 0, item[:, None] * (len(self.number) + 1) + code, -1)
+        at = np.minimum(np.searchsorted(self.has, code), len(self.has) - 1)
+        known = (self.has[at] == code).sum(axis=1)
+        return windows[known >= self.lengths[item] - self.lengths[item] // 4]
+
     def _alike(self, words: np.ndarray, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The windows that share a key with their item."""
         start, item, text = windows.T
         lengths = self.lengths[item]
-        place = start[:, None] + np.arange(int(lengths.max()) + 1)[None, :]
+        place = start[:, None] + np.arange(int(lengths.max(initial=0)) + 1)[None, :]
         inside = (place >= first[text][:, None]) & (place < np.minimum(start + lengths, first[text + 1] - 1)[:, None])
         rows = np.where(inside, words[np.clip(place, 0, len(words) - 1)], -1)
         found = np.zeros(len(windows), dtype=bool)
