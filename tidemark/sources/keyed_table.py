@@ -28,7 +28,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -75,9 +75,9 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._version() > 0
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._rows(self.buckets())
+    def read(self, only: Collection[int] | None = None) -> DataFrame:
+        """The table's rows; with ``only``, those in the buckets of these ids."""
+        return self._rows({b: f for b, f in self.buckets().items() if only is None or b in only})
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows with the given keys, read from their buckets alone."""
