@@ -54,15 +54,29 @@ def author_influence(behavior: DataFrame, tolerance: float = TOLERANCE) -> DataF
         return (authorship.join(articles, "aid").groupBy("uid")
                           .agg((1 + PASSED_ON * F.sum(F.col("share") * F.col("got"))).alias("y")))
 
-    y, moved = materialize(spark, authors.withColumn("y", F.lit(1.0)), "influence"), None
-    while moved is None or moved > tolerance:
-        after = y
+    def steps(start: DataFrame) -> tuple[DataFrame, float, float]:
+        """Some steps on from ``start``, the greatest move of a value, and the sum of moves."""
+        y = start
         for _ in range(STEPS_PER_ROUND):
-            after = step(after)
-        after = materialize(spark, after, "influence")
-        moved = (after.join(y.withColumnRenamed("y", "before"), "uid")
-                      .agg(F.max(F.abs(F.col("y") - F.col("before")))).first()[0] or 0.0)
-        y = after
+            y = step(y)
+        y = materialize(spark, y, "influence")
+        move = F.col("y") - F.col("before")
+        moved = y.join(start.withColumnRenamed("y", "before"), "uid").agg(F.max(F.abs(move)), F.sum(move)).first()
+        return y, moved[0] or 0.0, moved[1] or 0.0
+
+    y, moved, total = steps(authors.withColumn("y", F.lit(1.0)))
+    first, shrinking = y.withColumnRenamed("y", "first"), True
+    grown = total
+    while moved > tolerance:
+        start, last = y, moved
+        if shrinking:
+            # How influence is spread settles long before its sum does, so the part that
+            # depends on the start is brought to the size at which the sum would stay.
+            size = total / (total - grown) if grown < total else 1.0
+            start = y.join(first, "uid").select("uid", (F.col("first") + size * (F.col("y") - F.col("first"))).alias("y"))
+        y, moved, grown = steps(start)
+        # Plain steps always converge.
+        shrinking = shrinking and moved < last
 
     everyone = acts.select("uid").distinct().join(y, "uid", "left").select("uid", F.coalesce("y", F.lit(1.0)).alias("y"))
     mean = everyone.agg(F.avg("y")).first()[0]
