@@ -208,3 +208,26 @@ def test_common_phrases_and_one_long_item_stay_cheap():
     text = np.array([index.number.get(w, 0) for w in texts[0].split()] + [-1])
     windows = np.array([(at, k, 0) for at in range(0, 400, 20) for k in range(500)])
     assert len(index._enough_words(text, np.array([0, len(text)]), windows)) < 0.1 * len(windows)
+
+
+def test_sampled_keys_part_edited_passages_from_unrelated_windows():
+    rng = random.Random(3)
+    items = [(k, " ".join(_words(rng, n))) for k, n in enumerate([20, 30, 45, 60] * 50)]
+    index = benchmark_leaks.ItemIndex(items)
+    texts, unrelated, windows = [], [], []
+    for k, (_, text) in enumerate(items):
+        item = text.split()
+        passage = list(item)
+        for _ in range(len(item) // 4):
+            at = rng.randrange(len(passage))
+            passage[at:at + rng.randrange(2)] = ["new"] * rng.randrange(2)
+        texts.append(" ".join(_words(rng, 20) + passage + _words(rng, 20)))
+        # Other words, but for a phrase of three at its place in the item.
+        other, at = _words(rng, len(item)), rng.randrange(len(item) - 2)
+        other[at:at + 3] = item[at:at + 3]
+        windows.append((len(unrelated), k, 0))
+        unrelated += other
+    found = {(text, item) for text, item, _ in index.search(texts)}
+    assert sum((k, k) in found for k in range(len(items))) >= 0.95 * len(items)
+    words = np.array([index.number.get(w, 0) for w in unrelated] + [-1])
+    assert len(index._alike(words, np.array([0, len(words)]), np.array(windows))) < 0.1 * len(windows)

@@ -8,10 +8,12 @@ so item-sized windows are taken wherever a document has such a run at its place
 in the item. The CGK random walk embeds windows and items: it reads a sequence
 word by word and moves on, or stays, as random bits of the word say, which maps
 edit distance to Hamming distance. Samples of a few embedded positions serve as
-keys; a window that shares any key with its item, over repeated walks and many
-samples, is verified by exact edit distance. Samples beyond the end of both
-sequences agree too; leaving them out would lose passages with many edits. So most
-other windows are told apart before, by how many of the item's words they have.
+keys, and a window that shares any key with its item is verified by exact edit
+distance. Positions are sampled from the part of the walk that the item fills, since
+past its end all walks look alike. Over 16 walks a window with as many edits as
+allowed shares a key in about 99% of cases, while one that has only a phrase of
+an item of 20 words does in about 3%. Windows with too few of the item's words for
+any match don't enter the walks at all.
 
 Null and empty texts contain nothing. Items of under five words are found only
 where a text has exactly these words in a row. Repeated rows are each reported.
@@ -31,7 +33,7 @@ from tidemark.catalog import materialize, table_path
 
 LEAST_WORDS = 5
 ITEM_BLOCK = 10_000
-WALKS, SAMPLES, SAMPLE_SIZE = 4, 24, 2
+WALKS, SAMPLES, SAMPLE_SIZE = 16, 48, 5
 TABLE_CELLS = 1_000_000
 _PRIME = np.int64((1 << 31) - 1)
 # Thai to Myanmar, Khmer, Tai scripts, and Chinese and Japanese with their punctuation.
@@ -71,13 +73,14 @@ def fewest_edits(items: np.ndarray, lengths: np.ndarray, passages: np.ndarray) -
     return fewest
 
 
-def by_length(lengths: np.ndarray) -> Iterator[np.ndarray]:
+def by_length(lengths: np.ndarray, cells: int = 1) -> Iterator[np.ndarray]:
     """Places of rows of similar length, so many at once that a table of them, as
-    wide as the longest, has a bounded size. One long row doesn't widen the others."""
+    wide as the longest and with so many ``cells`` per word, has a bounded size. One
+    long row doesn't widen the others."""
     order = np.argsort(-lengths, kind="stable")
     at = 0
     while at < len(order):
-        size = max(1, TABLE_CELLS // max(1, int(lengths[order[at]])))
+        size = max(1, TABLE_CELLS // (cells * max(1, int(lengths[order[at]]))))
         yield order[at:at + size]
         at += size
 
@@ -88,29 +91,33 @@ def padded(words: np.ndarray, start: np.ndarray, end: np.ndarray, filler: int) -
     return np.where(place < end[:, None], words[np.minimum(place, len(words) - 1)], filler)
 
 
-class Walk:
-    """One random walk, and the positions of its output that are sampled."""
+class Walks:
+    """Random walks over sequences of up to ``longest`` words, taken side by side, and
+    the places of their outputs that are sampled."""
 
-    def __init__(self, seed: int, longest: int):
-        rng = np.random.default_rng(seed)
-        self.bits = rng.integers(0, 1 << 62, 3 * longest, dtype=np.int64) * 2 + 1
-        self.places = rng.random(SAMPLES * SAMPLE_SIZE)
+    def __init__(self, longest: int):
+        rng = np.random.default_rng(0)
+        self.bits = rng.integers(0, 1 << 62, (3 * longest, WALKS), dtype=np.int64) * 2 + 1
+        self.places = rng.random((SAMPLE_SIZE, WALKS, SAMPLES))
+        self.factors = rng.integers(0, 1 << 62, SAMPLE_SIZE, dtype=np.int64) * 2 + 1
 
-    def keys(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """``SAMPLES`` keys for each row of ``words``, padded beyond its length."""
-        n = len(words)
-        at = (self.places[None, :] * 3 * lengths[:, None]).astype(np.int64)
-        out = np.empty((n, 3 * int(lengths.max(initial=0))), dtype=np.int64)
-        row, place = np.arange(n), np.zeros(n, dtype=np.int64)
-        for k in range(out.shape[1]):
+    def embed(self, words: np.ndarray, steps: int) -> np.ndarray:
+        """The output of each row and walk. Rows end in -1, where walks come to rest."""
+        out = np.empty((len(words), WALKS, steps), dtype=np.int32)
+        row, place = np.arange(len(words))[:, None], np.zeros((len(words), WALKS), dtype=np.int64)
+        for k in range(steps):
             word = words[row, place]
-            out[:, k] = word
+            out[:, :, k] = word
             place = np.minimum(place + ((word + 2) * self.bits[k] < 0), words.shape[1] - 1)
-        seen = out[row[:, None], at].reshape(n, SAMPLES, SAMPLE_SIZE)
-        key = np.zeros((n, SAMPLES), dtype=np.int64)
-        for k in range(SAMPLE_SIZE):
-            key = key * _PRIME + seen[:, :, k]
-        return key
+        return out
+
+    def keys(self, out: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """``SAMPLES`` keys per row and walk, from places before the given ends."""
+        key = np.zeros((*ends.shape, SAMPLES), dtype=np.int64)
+        for places, factor in zip(self.places, self.factors):
+            at = (places * ends[:, :, None]).astype(np.int32)
+            key += np.take_along_axis(out, at, axis=2) * factor
+        return (key >> 32).astype(np.int32)
 
 
 class ItemIndex:
@@ -138,12 +145,13 @@ class ItemIndex:
         for kind, parts in runs.items():
             table = np.concatenate(parts) if parts else np.zeros((0, 3), dtype=np.int64)
             self.runs[kind] = table[np.argsort(table[:, 0], kind="stable")]
-        self.walks = [Walk(seed, int(self.lengths.max(initial=1))) for seed in range(WALKS)]
-        self.keys = np.zeros((WALKS, len(self.items), SAMPLES), dtype=np.int64)
-        for part in by_length(self.lengths):
-            rows = self.item_rows(part, 1)
-            for walk, keys in zip(self.walks, self.keys):
-                keys[part] = walk.keys(rows, self.lengths[part])
+        self.walks = Walks(int(self.lengths.max(initial=1)))
+        self.ends = np.zeros((len(self.items), WALKS), dtype=np.int32)
+        self.keys = np.zeros((len(self.items), WALKS, SAMPLES), dtype=np.int32)
+        for part in by_length(self.lengths, 3 * WALKS):
+            out = self.walks.embed(self.item_rows(part, 1), 3 * int(self.lengths[part].max()))
+            self.ends[part] = (out >= 0).sum(axis=2)
+            self.keys[part] = self.walks.keys(out, self.ends[part])
 
     def item_rows(self, item: np.ndarray, extra: int = 0) -> np.ndarray:
         """Padded rows of items, with ``extra`` columns of -1, which ends a sequence."""
@@ -215,14 +223,17 @@ class ItemIndex:
 
     def _alike(self, words: np.ndarray, first: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The windows that share a key with their item."""
-        start, item, text = windows.T
-        lengths = self.lengths[item]
-        place = start[:, None] + np.arange(int(lengths.max(initial=0)) + 1)[None, :]
-        inside = (place >= first[text][:, None]) & (place < np.minimum(start + lengths, first[text + 1] - 1)[:, None])
-        rows = np.where(inside, words[np.clip(place, 0, len(words) - 1)], -1)
         found = np.zeros(len(windows), dtype=bool)
-        for walk, keys in zip(self.walks, self.keys):
-            found |= (walk.keys(rows, lengths) == keys[item]).any(axis=1)
+        for part in by_length(self.lengths[windows[:, 1]], 3 * WALKS):
+            start, item, text = windows[part].T
+            # A window that begins before its text has no words there.
+            end = np.minimum(start + self.lengths[item] + self.lengths[item] // 4, first[text + 1] - 1)
+            place = start[:, None] + np.arange(int((end - start).max()) + 1)
+            inside = (place >= first[text][:, None]) & (place < end[:, None])
+            rows = np.where(inside, words[np.clip(place, 0, len(words) - 1)], np.where(place < end[:, None], 0, -1))
+            ends = self.ends[item]
+            keys = self.walks.keys(self.walks.embed(rows, int(ends.max())), ends)
+            found[part] = (keys == self.keys[item]).any(axis=(1, 2))
         return windows[found]
 
 
