@@ -4,14 +4,19 @@ A page's elements form a tree. Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts, styles and reader comments are recognized by element
 name, role, class or id and take no part. Headings, paragraphs and other text
 elements are never judged by such names, and inside an article ids don't count. A
-form, role, class or id doesn't exclude an element that holds most of the page's text or an article or main
-element, since page wrappers have such names too; there, density decides. An
-article that is itself named so, such as a reader comment, doesn't count for
-this. Every element that takes part gets a density:
-characters per tag, adjusted by the share of characters and tags in links. The
-element whose children have the largest sum of densities is the core of the
-text; the smallest density on the path from it up to the body is the threshold
-that other parts of the page must reach to count as text too.
+form, role, class or id doesn't exclude an element around an article or main element
+or, on pages that have neither, around most of the text, since page wrappers have
+such names too; there, density decides. An article that is itself named so, such as a reader comment,
+doesn't count for this.
+
+Every element that takes part gets a density: characters per tag, adjusted by the
+share of characters and tags in links. The element whose children have the largest
+sum of densities is the core of the text. It is often just the longest section, so
+the text is the whole article element around it. Without one, the headings,
+paragraphs, lists and sections beside the core and beside the elements around it
+belong to it, unless they are mostly links. The smallest density on the path from
+the core up to the body is the threshold that other parts of the page must reach to
+count as text too.
 
 Blocks are separated where a block-level element begins or ends. A null or
 empty page, or one without such text, gives an empty text. Unclosed and
@@ -52,6 +57,8 @@ PLAIN_HINTS = frozenset(
     "header inner item items left link links list main mobile outer overlay page panel primary right secondary "
     "section site slot sticky text title top unit wrap wrapper".split())
 NAMED = frozenset("div section article ul ol dl table form span ins details fieldset center header".split())
+# What a text is made of, other than elements that lay out a page.
+TEXT_PARTS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre section table ul".split())
 # An opening tag ends these open elements, up to the nearest of the scopes.
 _ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -141,7 +148,7 @@ class _Tree:
         self._text = []
 
     def _skip_named(self) -> None:
-        """Skips named elements, except around most of the text or an article."""
+        """Skips named elements, except around an article or, on pages without one, most of the text."""
         n = len(self.parent)
         chars = [0] * n
         for k, text in self.blocks:
@@ -153,7 +160,8 @@ class _Tree:
                 article[self.parent[k]] |= article[k]
         for k in range(1, n):
             named = self._named[k] and self.name[k] not in ("article", "main")
-            self.skipped[k] |= self.skipped[self.parent[k]] or (named and not article[k] and 2 * chars[k] <= chars[0])
+            self.skipped[k] |= self.skipped[self.parent[k]] or (
+                named and not article[k] and (article[0] or 2 * chars[k] <= chars[0]))
         self.blocks = [(k, text) for k, text in self.blocks if not self.skipped[k]]
 
     def _close(self, names: set[str], scopes: set[str]) -> None:
@@ -199,6 +207,24 @@ def _density(chars: int, tags: int, link_chars: int, link_tags: int, link_share:
     return chars / tags * max(0.0, math.log(ratio)) / max(1.0, math.log(base) if base > math.e else 1.0)
 
 
+def _around(tree: _Tree, core: int, chars: list[int], link_chars: list[int]) -> tuple[set[int], set[int]]:
+    """The elements that belong to the text around its core, and those of which only
+    the text directly inside does."""
+    path = [core]
+    while path[-1] > 0 and tree.name[path[-1]] != "body":
+        if tree.name[path[-1]] == "article":
+            return {path[-1]}, set()
+        path.append(tree.parent[path[-1]])
+    path = set(path[:-1])
+    # A wrapper around a single part, such as a div around a paragraph, is like that part.
+    part = [name in TEXT_PARTS for name in tree.name]
+    for k in range(len(part) - 1, 0, -1):
+        p = tree.parent[k]
+        part[p] = part[p] or part[k] and chars[k] == chars[p]
+    return {core} | {k for k in range(1, len(part)) if tree.parent[k] in path and k not in path and part[k]
+                     and 3 * link_chars[k] <= chars[k]}, path
+
+
 def main_text(page: str | None) -> str:
     """The blocks of the page's main text, joined by an empty line."""
     tree = _Tree(page or "")
@@ -241,9 +267,10 @@ def main_text(page: str | None) -> str:
     for k in range(n):
         if chars[k] and density[k] >= threshold:
             chosen[core[k]] = True
-    for k in range(1, n):
-        chosen[k] = chosen[k] or chosen[tree.parent[k]]
-    return "\n\n".join(text for k, text in tree.blocks if chosen[k])
+    whole, direct = _around(tree, best, chars, link_chars)
+    for k in range(n):
+        chosen[k] = chosen[k] or k in whole or k > 0 and chosen[tree.parent[k]]
+    return "\n\n".join(text for k, text in tree.blocks if chosen[k] or k in direct)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
