@@ -52,6 +52,15 @@ def test_search_equals_brute_force(spark, monkeypatch, leaf):
     assert got == brute_force(docs, items, 7)
 
 
+def test_many_texts_without_nulls_in_one_task(spark):
+    docs = [(i, f"Térm{i % 7} " * (i % 5 + 1) + f"Rare{i} end") for i in range(1200)]
+    items = [(1, "Rare700 térm3"), (2, "RARE1100 end térm5 term5")]
+    tables = (spark.createDataFrame(docs, "doc_id long, text string").coalesce(1),
+              spark.createDataFrame(items, "item_id long, text string"))
+    got = sorted(map(tuple, R.ranked_search(*tables).collect()), key=repr)
+    assert got == brute_force(docs, items, 20)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a")], "item_id long, text string")

@@ -41,7 +41,8 @@ _BETWEEN = r"[\x00-/:-@\[-`{-\x7f]+"
 
 def split_terms(texts: pa.Array) -> pa.ListArray:
     """The terms of each text; an empty string can stand at either end."""
-    return pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")), _BETWEEN)
+    # Lower-cased before the cast: Arrow garbles the lower case of a slice that was cast.
+    return pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")).cast(pa.large_string()), _BETWEEN)
 
 
 def count_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
