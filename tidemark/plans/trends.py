@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tidemark.catalog import Tables
 from tidemark.functions import nonempty
+from tidemark.operators.spread import spread_by
 
 SESSION_GAP_MINUTES = 30
 
@@ -40,8 +41,8 @@ def user_sessions(behavior: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     can go on across midnight, so only these are compared over all days."""
     gap = gap_minutes * 60_000_000
     times = (behavior.where(nonempty("uid") & F.col("behavior_time").isNotNull())
-                     .select("uid", F.to_date("behavior_time").alias("_day"), _micros("behavior_time").alias("start"))
-                     .distinct().withColumn("end", F.col("start")))
+                     .select("uid", F.to_date("behavior_time").alias("_day"), _micros("behavior_time").alias("start")))
+    times = spread_by(times, "uid", "_day").distinct().withColumn("end", F.col("start"))
     runs = _runs(times, ["uid", "_day"], gap)
     day = Window.partitionBy("uid", "_day")
     runs = runs.withColumn("_edge", (F.col("_run") == 1) | (F.col("_run") == F.max("_run").over(day)))
