@@ -70,8 +70,9 @@ def user_cohorts(behavior: DataFrame) -> DataFrame:
 
 def article_daily_trend(behavior: DataFrame) -> DataFrame:
     """Views, comments and distinct users per article and calendar day."""
-    per_user = (behavior.where(nonempty("aid") & F.col("behavior_time").isNotNull())
-                        .groupBy("aid", F.to_date("behavior_time").alias("day"), "uid")
+    rows = (behavior.where(nonempty("aid") & F.col("behavior_time").isNotNull())
+                    .select("aid", F.to_date("behavior_time").alias("day"), "uid", "behavior"))
+    per_user = (spread_by(rows, "aid", "day", "uid").groupBy("aid", "day", "uid")
                         .agg(F.count_if(F.col("behavior") == 1).alias("views"),
                              F.count_if(F.col("behavior") == 2).alias("comments")))
     return per_user.groupBy("aid", "day").agg(
