@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.catalog import Tables
 from tidemark.functions import nonempty, user_key
+from tidemark.operators.spread import spread_by
 from tidemark.plans.sql_common import sql_user_key
 
 EVENT = ["uid", "behavior", "aid", "behavior_time"]
@@ -15,7 +16,7 @@ DEFAULT_AS_OF = "2016-06-01 00:00:00"
 
 def _events(behavior: DataFrame) -> DataFrame:
     # Grouping treats NULL as equal to NULL, as the event definition asks.
-    return (behavior.groupBy(*EVENT)
+    return (spread_by(behavior.select("seq", *EVENT), *EVENT).groupBy(*EVENT)
                     .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                          F.count(F.lit(1)).cast("bigint").alias("n_rows")))
 
