@@ -2,12 +2,14 @@
 detail table, and the retention filter pushed into the Parquet scan."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from tests.conftest import _data_root, table_dirs
+from tidemark.operators import spread
 from tidemark.plans import (
-    landing, messages, profile, quality, recommend, reports, retention, snapshots,
+    landing, messages, profile, quality, recommend, reports, retention, snapshots, trends,
 )
 
 SF = table_dirs(_data_root())[0]
@@ -59,6 +61,22 @@ def test_no_python_and_no_single_partition_window(spark, run):
         assert "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize("run", [recommend.item_neighbors, recommend.rec_candidates, recommend.rec_filtered,
+                                 recommend.rec_top_k], ids=lambda f: f.__name__)
+def test_pairs_are_never_shuffled_one_by_one(spark, run):
+    features = spark.createDataFrame([(f"u{k % 5}", f"a{k % 7}", 1) for k in range(35)], "uid string, aid string, weight bigint")
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", _plan(run(features)))
+    assert keys and all(len(re.findall("#", k)) == 1 for k in keys)
+
+
+@pytest.mark.parametrize("run", [recommend.rec_features_at, trends.user_sessions_at, trends.article_daily_trend_at,
+                                 quality.behavior_quality_report_at], ids=lambda f: f.__name__)
+def test_groups_are_dealt_to_as_many_tasks_as_rows_need(spark, monkeypatch, run):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 50)
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", _plan(run(spark, SF)))]
+    assert tasks and max(tasks) > 8
+
+
 def test_retention_filter_is_pushed_down(spark):
     df = retention.retention_expired_at(spark, SF)
     plan = _plan(df)
