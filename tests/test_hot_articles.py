@@ -1,6 +1,7 @@
 """Hot articles by the hour. Rows in the small cases are made up for the tests."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -44,3 +45,10 @@ def test_late_and_repeated_batches_give_the_lists_of_all_rows(spark, data_root,
 def test_a_batch_without_acts(spark, tmp_path):
     H.apply_batch(_behavior(spark, [("U1", 0, "A", "2015-03-01 10:00:00")]), str(tmp_path))
     assert H.lists_table(spark, str(tmp_path)).read().collect() == []
+
+
+def test_counts_are_dealt_to_as_many_tasks_as_acts_need(spark, monkeypatch):
+    monkeypatch.setattr(H, "ENTRIES_PER_TASK", 24)
+    acts = spark.createDataFrame([(f"a{k % 3}", f"u{k}", 400_000 + k) for k in range(40)], H.ACTS)
+    plan = H.hot_lists(acts)._jdf.queryExecution().executedPlan().toString()
+    assert {int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", plan)} == {40}

@@ -20,6 +20,8 @@ LIST_LENGTH = 10
 # Acts lie in buckets of 32 days, each split by user and article.
 HOURS_PER_SPAN = 32 * 24
 SPLITS = 8
+# Counts of an article in one hour that one task lists.
+ENTRIES_PER_TASK = 2_000_000
 
 ACTS = T.StructType([T.StructField("aid", T.StringType()), T.StructField("uid", T.StringType()),
                      T.StructField("act_hour", T.LongType())])
@@ -53,15 +55,26 @@ def acts(behavior: DataFrame) -> DataFrame:
 
 def hot_lists(acts: DataFrame, hours: DataFrame | None = None) -> DataFrame:
     """The lists of the given ``hours`` (list_hour; all if none) from distinct acts."""
+    # An act counts in up to 24 lists; what one task holds mustn't grow with the table.
+    tasks = max(int(acts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-acts.count() * HOURS // ENTRIES_PER_TASK))
     # Each act brings its user to the lists that the user's act before it doesn't reach,
     # so that no user is counted twice and no pairs need to be made distinct.
     before = F.lag("act_hour").over(Window.partitionBy("aid", "uid").orderBy("act_hour"))
     first = F.greatest(F.col("act_hour") + 1, F.coalesce(before + HOURS + 1, F.lit(-1 << 40)))
-    listed = acts.withColumn("_first", first).select(
-        "aid", F.explode(F.sequence("_first", F.col("act_hour") + HOURS)).alias("list_hour"))
+    # An article's count is the sum of its changes, so only these are shuffled, one per hour.
+    changes = (acts.repartition(tasks, "aid", "uid").withColumn("_first", first)
+                   .select("aid", F.explode(F.array(
+                       F.struct(F.col("_first").alias("at"), F.lit(1).alias("change")),
+                       F.struct((F.col("act_hour") + HOURS + 1).alias("at"), F.lit(-1).alias("change")))).alias("_c"))
+                   .select("aid", "_c.*").repartition(tasks, "aid")
+                   .groupBy("aid", "at").agg(F.sum("change").alias("change")))
+    by_hour = Window.partitionBy("aid").orderBy("at")
+    counts = (changes.select("aid", "at", F.lead("at").over(by_hour).alias("_next"),
+                             F.sum("change").over(by_hour.rowsBetween(Window.unboundedPreceding, 0)).alias("n_users"))
+                     .where("n_users > 0")
+                     .select("aid", "n_users", F.explode(F.sequence("at", F.col("_next") - 1)).alias("list_hour")))
     if hours is not None:
-        listed = listed.join(hours, "list_hour", "left_semi")
-    counts = listed.groupBy("list_hour", "aid").agg(F.count(F.lit(1)).alias("n_users"))
+        counts = counts.join(hours, "list_hour", "left_semi")
     top = top_k_per_group(counts, ["list_hour"], [F.desc("n_users"), F.asc("aid")], LIST_LENGTH, "hot_rank")
     hour = F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(cast(list_hour div 24 as int), cast(list_hour % 24 as int))")
     return top.select(hour.alias("hour"), "hot_rank", "aid", "n_users")
