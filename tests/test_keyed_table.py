@@ -118,3 +118,19 @@ def test_lookup_reads_only_the_buckets_of_its_keys(spark, scratch):
     found = table.lookup(spark.createDataFrame([(7,), (7,), (31,), (999,)], "seq bigint"))
     assert sorted(map(tuple, found.collect())) == [(7, "7"), (31, "31")]
     assert sorted(f.split("_bucket=")[1].split("/")[0] for f in found.inputFiles()) == ["0", "3"]
+
+
+def test_merging_few_rows_takes_one_job_and_gives_the_same_table(spark, tmp_path):
+    def merged(name, **how):
+        t = KeyedTable(spark, str(tmp_path / name), T.StructType().add("seq", "long").add("v", "long"), ["seq"], seq_bucket(10), rank=["v"])
+        for k in range(3):
+            rows = spark.range(40).selectExpr("id % 25 as seq", f"(id * 7 + {k}) % 11 as v").repartition(4).persist()
+            rows.count()
+            spark.sparkContext.setJobGroup(f"{name}-{k}", "merge")
+            t.merge(upserts=rows, **how)
+            jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{name}-{k}"))
+            spark.sparkContext.setJobGroup("", "")
+            rows.unpersist()
+        return sorted(map(tuple, t.read().collect())), jobs
+    few, jobs = merged("few", few=True)
+    assert jobs == 1 and few == merged("many")[0] and len(few) == 25
