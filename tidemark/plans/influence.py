@@ -32,26 +32,28 @@ def author_influence(behavior: DataFrame, tolerance: float = TOLERANCE) -> DataF
     acts = materialize(spark, behavior.where(F.col("behavior").isin(0, 1, 2) & nonempty("uid") & nonempty("aid"))
                        .groupBy("uid", "aid").agg(F.max(F.col("behavior") == 0).alias("published")), "influence-acts")
     published = acts.where("published").select("uid", "aid")
-    n_authors = published.groupBy("aid").agg(F.count(F.lit(1)).alias("n"))
-    authorship = materialize(spark, published.join(n_authors, "aid").select("uid", "aid", (1 / F.col("n")).alias("share")),
+    # Articles with authors get numbers, which are written once and so stay the same.
+    works = materialize(spark, published.groupBy("aid").agg(F.count(F.lit(1)).alias("n"))
+                        .withColumn("item", F.monotonically_increasing_id()), "influence-works")
+    authorship = materialize(spark, published.join(works, "aid").select("uid", "item", (1 / F.col("n")).alias("share")),
                              "influence-authorship")
     authors = authorship.select("uid").distinct()
 
-    supported = acts.where(~F.col("published")).join(n_authors.select("aid"), "aid", "left_semi").select("uid", "aid")
-    n_supported = supported.groupBy("uid").agg((1 / F.count(F.lit(1))).alias("part"))
-    parts = (supported.join(n_supported, "uid")
-                      .join(authors.withColumn("by_author", F.lit(True)), "uid", "left"))
-    parts = materialize(spark, parts, "influence-support")
-    by_authors = parts.where("by_author").select("uid", "aid", "part")
+    # One row per user, so that a step joins users, not everything that they support.
+    supporters = (acts.where(~F.col("published")).join(works, "aid").groupBy("uid").agg(F.collect_list("item").alias("items"))
+                      .join(authors.withColumn("by_author", F.lit(True)), "uid", "left")
+                      .select("uid", "items", (1 / F.size("items")).alias("part"), "by_author"))
+    supporters = materialize(spark, supporters, "influence-support")
+    by_authors = supporters.where("by_author").select("uid", "items", "part")
     # What users who published nothing give to each article never changes.
-    fixed = materialize(spark, n_authors.select("aid", F.lit(0.0).alias("got"))
-                        .unionByName(parts.where("by_author IS NULL").select("aid", F.col("part").alias("got")))
-                        .groupBy("aid").agg(F.sum("got").alias("got")), "influence-fixed")
+    fixed = materialize(spark, works.select("item", F.lit(0.0).alias("got"))
+                        .unionByName(supporters.where("by_author IS NULL").select(F.explode("items").alias("item"), F.col("part").alias("got")))
+                        .groupBy("item").agg(F.sum("got").alias("got")), "influence-fixed")
 
     def step(y: DataFrame) -> DataFrame:
-        given = by_authors.join(y, "uid").select("aid", (F.col("part") * F.col("y")).alias("got"))
-        articles = fixed.unionByName(given).groupBy("aid").agg(F.sum("got").alias("got"))
-        return (authorship.join(articles, "aid").groupBy("uid")
+        given = by_authors.join(y, "uid").select(F.explode("items").alias("item"), (F.col("part") * F.col("y")).alias("got"))
+        articles = fixed.unionByName(given).groupBy("item").agg(F.sum("got").alias("got"))
+        return (authorship.join(articles, "item").groupBy("uid")
                           .agg((1 + PASSED_ON * F.sum(F.col("share") * F.col("got"))).alias("y")))
 
     def steps(start: DataFrame) -> tuple[DataFrame, float, float]:
